@@ -213,6 +213,26 @@ def backfill_window_report(spark: SparkSession, folder: str, length: int = 10, s
     return spark.read.parquet(f"{root}/metrics").select(*WINDOW, *M.METRIC_COLUMNS)
 
 
+def archive_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day of each trip's first delivery: trips, archive rows and
+    trips archived more than once (re-archived by a later micro-batch, or
+    repeated), to watch how much the archive over-counts."""
+    per_trip = archive(spark, folder).groupBy("trip_id").agg(
+        F.min(F.struct("batch_id", "arrival_time")).alias("first"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+    first = per_trip.select(F.col("first.arrival_time").alias("arrival_time"), "copies")
+    return (
+        M.windowed(first, DAY, DAY)
+        .groupBy(*WINDOW)
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.sum("copies").cast("bigint").alias("archive_rows"),
+            F.count(F.when(F.col("copies") > 1, F.lit(1))).alias("rearchived_trips"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, used by the tests.
 OVERALL_TRIP_METRICS_SQL = ARCHIVE_TRIPS_SQL + f"""
 SELECT count(*) AS trip_count,
@@ -265,3 +285,13 @@ SELECT trip_id, start_time, end_time, bike_id, trip_duration, from_station_id, f
   CAST(epoch(arrival_time) AS BIGINT) // 600 * 600 AS bucket
 FROM unique_trips"""
 BACKFILL_WINDOW_REPORT_SQL = window_metrics_sql(ARCHIVE_TRIPS_SQL, "unique_trips", 10, 10)
+ARCHIVE_DUPLICATES_SQL = ARCHIVE_TRIPS_SQL + """
+, per_trip AS (
+  SELECT trip_id, arg_min(arrival_time, (batch_id, arrival_time)) AS first_arrival, count(*) AS copies
+  FROM archive GROUP BY trip_id
+)
+SELECT make_timestamp(epoch_us(first_arrival) // 86400000000 * 86400000000) AS window_start,
+       make_timestamp(epoch_us(first_arrival) // 86400000000 * 86400000000 + 86400000000) AS window_end,
+       count(*) AS trip_count, CAST(sum(copies) AS BIGINT) AS archive_rows,
+       count(*) FILTER (WHERE copies > 1) AS rearchived_trips
+FROM per_trip GROUP BY ALL"""

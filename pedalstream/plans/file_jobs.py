@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from pedalstream.operators.parsing import (
 from pedalstream.plans.common import FILE_TRIPS_SQL, file_lines, window_metrics_sql
 from pedalstream.schemas import BAD_NUMBER, DROPPED, FIELD_COUNT, SLOT_SECONDS, TRIP, TRIP_COLUMNS
 from pedalstream.settings import new_run_dir
-from pedalstream.sinks.files import append
+from pedalstream.sinks.files import append, path_exists
 from pedalstream.streaming.report import WindowReport, current_metrics
 
 LINEAGE = ["file_path", "line_number"]
@@ -64,24 +65,32 @@ def feed_file_quality(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_lines(lines: DataFrame, archive: str, rejects: str) -> None:
     """Load landing lines into the trip archive and the reject table.
 
-    Trips carry their file path and line number and are stored by 10-minute
-    arrival slot.  A (file_path, line_number) already in the archive or the
-    reject table is skipped, so loading the same files again adds no rows.
+    Trips carry their file path and line number; both tables are stored by
+    10-minute arrival slot.  A (file_path, line_number) already loaded is
+    skipped, so loading the same files again adds no rows.  A file's lines
+    share its modification time and so its slot: only the slots this load
+    touches are read to find what is already there.
     """
     spark = lines.sparkSession
-    classified = classify_lines(lines)
-    trips = trips_from_classified(classified, LINEAGE).withColumn(
-        "bucket", arrival_slot(F.col("arrival_time"), SLOT_SECONDS)
-    )
-    bad = rejects_from_classified(classified, LINEAGE)
-    for rows, path, parts in ((trips, archive, ["bucket"]), (bad, rejects, None)):
-        try:
-            seen = spark.read.parquet(path).select(*LINEAGE)
-            rows = rows.join(seen, LINEAGE, "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-        append(rows, path, partition_by=parts)
+    classified = classify_lines(lines).withColumn("bucket", arrival_slot(F.col("arrival_time"), SLOT_SECONDS))
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        span = classified.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).first()
+        if span is None or span["lo"] is None:
+            return
+        trips = trips_from_classified(classified, LINEAGE + ["bucket"])
+        bad = rejects_from_classified(classified, LINEAGE + ["bucket"])
+        for rows, path in ((trips, archive), (bad, rejects)):
+            if path_exists(spark, path):
+                seen = (
+                    spark.read.parquet(path)
+                    .where(F.col("bucket").between(span["lo"], span["hi"]))
+                    .select(*LINEAGE)
+                )
+                rows = rows.join(seen, LINEAGE, "left_anti")
+            append(rows, path, partition_by=["bucket"])
+    finally:
+        classified.unpersist()
 
 
 def ingest_feed_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -38,6 +38,7 @@ JOBS = [
     (A.median_age_by_gender, A.MEDIAN_AGE_BY_GENDER_SQL),
     (A.station_net_flow, A.STATION_NET_FLOW_SQL),
     (A.compact_trip_archive, A.COMPACT_TRIP_ARCHIVE_SQL),
+    (A.archive_duplicates, A.ARCHIVE_DUPLICATES_SQL),
     (A.backfill_window_report, A.BACKFILL_WINDOW_REPORT_SQL),
     (L.latest_window_metrics, L.LATEST_WINDOW_METRICS_SQL),
     (L.latest_top_stations, L.LATEST_TOP_STATIONS_SQL),
