@@ -86,6 +86,18 @@ def test_late_line_revises_its_window(spark, scratch):
     assert sorted(current_metrics(spark, report.root).collect()) == batch_expected(spark, landing, 10, 10)
 
 
+def test_late_lines_revise_windows_across_slots(spark, scratch):
+    """Hour-long windows sliding by ten minutes span several archive slots."""
+    landing = f"{scratch}/landing"
+    spread = [(m, s * 700, line) for m, s, line in TRIPS]
+    order = [spread[5], spread[4], spread[0], spread[3], spread[1], spread[2]]
+    for i, row in enumerate(order):
+        write_messages(spark, landing, [row], f"f{i}")
+    report = WindowReport(root=f"{scratch}/out", length=3600, slide=600, lineage=["message_id"])
+    J.run_window_report(stream(spark, landing), report, f"{scratch}/ck", available_now=True)
+    assert sorted(current_metrics(spark, report.root).collect()) == batch_expected(spark, landing, 3600, 600)
+
+
 def test_batches_without_trips_write_no_metrics(spark, scratch):
     landing = f"{scratch}/landing"
     write_messages(spark, landing, [HEADER], "a")
