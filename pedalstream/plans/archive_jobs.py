@@ -7,6 +7,8 @@ of lowest batch_id, then earliest arrival (:func:`first_delivery`).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from pedalstream.functions.windows import arrival_slot, check_window, window_str
 from pedalstream.operators import metrics as M
 from pedalstream.operators import quantiles as Q
 from pedalstream.operators import ranking as R
-from pedalstream.operators.revisions import first_delivery
+from pedalstream.operators.revisions import first_delivery, first_per_key
 from pedalstream.plans.common import (
     ARCHIVE_TRIPS_SQL,
     archive,
@@ -135,14 +137,11 @@ def compact_archive(archive_rows: DataFrame) -> DataFrame:
     Compacting a compacted archive changes nothing: its rows are already one
     per trip and carry the same slot.
     """
-    cols = [c for c in TRIP_COLUMNS]
     if "batch_id" in archive_rows.columns:
         once = first_delivery(archive_rows)
     else:
-        from pedalstream.operators.revisions import first_per_key
-
         once = first_per_key(archive_rows, ["trip_id"], [F.col("arrival_time").asc_nulls_last()])
-    return once.select(*cols, arrival_slot(F.col("arrival_time"), SLOT_SECONDS).alias("bucket"))
+    return once.select(*TRIP_COLUMNS, arrival_slot(F.col("arrival_time"), SLOT_SECONDS).alias("bucket"))
 
 
 def compact_trip_archive(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -178,7 +177,6 @@ def backfill(
     rows = first_delivery(archive_rows)
     start_col = F.col("window_start")
     if since is not None or until is not None:
-        import datetime as _dt
 
         def day_floor(t):
             return _dt.datetime(t.year, t.month, t.day)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pedalstream.operators import metrics as M
 from pedalstream.operators import ranking as R
+from pedalstream.operators.quantiles import lower_quantiles
 from pedalstream.operators.revisions import first_parse_per_trip
-from pedalstream.plans.common import feed_trips, message_lines
-from pedalstream.operators.parsing import parse_trips
+from pedalstream.plans.common import feed_trips
 from pedalstream.plans.common import (
     MESSAGE_TRIPS_SQL,
     metrics_select_sql,
@@ -85,8 +85,6 @@ def top_routes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def median_duration_by_station(spark: SparkSession, folder: str) -> DataFrame:
     """Exact lower median duration and trip count per origin station id."""
-    from pedalstream.operators.quantiles import lower_quantiles
-
     out = lower_quantiles(
         feed_trips(spark, folder), ["from_station_id"], F.col("trip_duration"), {"median": 0.5}, "trip_count"
     )
@@ -142,8 +140,6 @@ __all__ = [
     "event_time_trip_metrics",
     "median_duration_by_station",
     "median_duration_by_user_type",
-    "message_lines",
-    "parse_trips",
     "rider_ages",
     "station_counts",
     "top_destination_stations",
