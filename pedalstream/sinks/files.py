@@ -16,14 +16,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     Rows are rebalanced by the partition columns first, so each output
     partition is written by few tasks (few files); adaptive execution splits a
     partition that holds a large share of the rows over several tasks.
+
+    Into a table that does not exist yet this is a plain write: there is
+    nothing to replace, and it avoids committing each partition folder one at
+    a time.  A write that fails before its job commits leaves no visible
+    files; one that fails during the commit leaves a table, so its retry
+    takes the overwriting path and replaces what was committed.
     """
-    (
-        df.hint("rebalance", *partition_by).write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .save(path)
-    )
+    writer = df.hint("rebalance", *partition_by).write.format(fmt).partitionBy(*partition_by)
+    if not path_exists(df.sparkSession, path):
+        writer.mode("append").save(path)
+        return
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
 def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
