@@ -117,3 +117,26 @@ def test_dedup_keeps_earliest_delivery(spark, scratch):
     J.dedup_messages(msgs, f"{scratch}/out", f"{scratch}/ck")
     got = {r.message_id: r.publish_time for r in J.read_deduplicated(spark, f"{scratch}/out").collect()}
     assert got == {1: BASE + dt.timedelta(seconds=10), 2: BASE + dt.timedelta(seconds=5)}
+
+
+def test_watermarked_windows_are_final_when_written(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i, row in enumerate(TRIPS):
+        write_messages(spark, landing, [row], f"f{i}")
+    trips = parse_trips(stream(spark, landing))
+    out = f"{scratch}/metrics"
+    J.write_stream_to_files(J.watermarked_metrics(trips, 10, 10, "0 seconds"), out, f"{scratch}/ck")
+    got = sorted(spark.read.parquet(out).collect())
+    expected = [r for r in batch_expected(spark, landing, 10, 10) if r.window_end <= BASE + dt.timedelta(seconds=35)]
+    assert got == expected
+
+
+def test_processing_time_windows_group_by_receipt(spark):
+    from tests.conftest import data_dir
+    from pedalstream.plans import feed_health, stream_jobs
+
+    folder = data_dir("sf0.001")
+    got = stream_jobs.processing_time_windows(spark, folder, 3600, 3600).collect()
+    whole = M.trip_metrics(feed_health.parse_trips(spark, folder), []).first()
+    assert len(got) == 1
+    assert tuple(got[0])[2:] == tuple(whole)
