@@ -17,8 +17,8 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (or set
     with ``SparkContext.setCheckpointDir``); every executor can reach it.  Only
-    when the session names none, as in local tests, does this create a local
-    folder and register it as the checkpoint folder.
+    a local-mode session that names none, as in tests, gets a new local folder,
+    registered as its checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -28,6 +28,11 @@ def work_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "jobs keep checkpoints and outputs there"
+            )
         root = tempfile.mkdtemp(prefix="pedalstream-")
         _log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         sc.setCheckpointDir(root)

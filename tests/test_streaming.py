@@ -140,3 +140,25 @@ def test_processing_time_windows_group_by_receipt(spark):
     whole = M.trip_metrics(feed_health.parse_trips(spark, folder), []).first()
     assert len(got) == 1
     assert tuple(got[0])[2:] == tuple(whole)
+
+
+def test_landing_files_stream_equals_batch(spark, scratch):
+    """Real CSV files: streamed a file per batch, or read at once, give the same report."""
+    from pedalstream.sources.files import read_feed_files
+    from pedalstream.streaming.report import WindowReport as Report
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    lines = ["trip_id,start_time,end_time"] + [line for _, _, line in TRIPS] + ["", SHORT[2]]
+    for i in range(3):
+        with open(f"{landing}/trips_{i}.csv", "w", newline="") as fh:
+            fh.write("\r\n".join(lines[i::3]) + "\n")
+        os.utime(f"{landing}/trips_{i}.csv", (1_546_300_800 + 7 * i, 1_546_300_800 + 7 * i))
+    pattern = f"{landing}/*.csv"
+    streamed = Report(root=f"{scratch}/s", lineage=["file_path"])
+    J.run_window_report(read_feed_files(spark, pattern, streaming=True, max_files_per_trigger=1), streamed, f"{scratch}/ck", available_now=True)
+    batch = Report(root=f"{scratch}/b", lineage=["file_path"])
+    batch.process(read_feed_files(spark, pattern), batch_id=0, incremental=False)
+    assert sorted(current_metrics(spark, streamed.root).collect()) == sorted(current_metrics(spark, batch.root).collect())
+    assert read_archive(spark, streamed.root).count() == len(TRIPS)
+    assert read_rejects(spark, streamed.root).count() == 1
