@@ -37,3 +37,16 @@ def test_repeated_partition_write_keeps_one_copy(spark, scratch):
     overwrite_partitions(df, path, ["batch_id"])
     overwrite_partitions(df.where("batch_id = 7"), path, ["batch_id"])
     assert sorted(r.v for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+
+
+def test_stream_report_publishes_original_layout(spark, scratch):
+    from tests.conftest import data_dir
+    from pedalstream.plans import stream_jobs
+
+    W.create_dataset(spark, "stream_layout", f"{scratch}/wh2")
+    metrics = stream_jobs.stream_window_report(spark, data_dir("sf0.001"), 86400, 86400, dataset="stream_layout")
+    published = spark.table("stream_layout.bike_metrics")
+    assert published.count() == metrics.count()
+    assert published.select("timestamp").distinct().count() == 1
+    names = {r.country for r in spark.table("stream_layout.top_rent_to_addresses").collect()}
+    assert names and None not in names
