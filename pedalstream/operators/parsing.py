@@ -36,7 +36,6 @@ from pedalstream.schemas import (
     FIELD_COUNT,
     N_WIRE_FIELDS,
     TRIP,
-    TRIP_COLUMNS,
     WIRE_FIELDS,
 )
 
@@ -181,8 +180,14 @@ def line_outcomes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return classify_lines(lines).select(*keep, "outcome", "has_raw_line")
 
 
+def normalize_times(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace text time columns (``yyyy-MM-dd HH:mm:ss``, UTC) by timestamps;
+    text that does not parse becomes NULL."""
+    return df.withColumns({c: parse_utc_time(F.col(c)) for c in columns})
+
+
 __all__ = [
-    "TRIP_COLUMNS",
+    "normalize_times",
     "classify_lines",
     "line_outcomes",
     "messages_to_lines",

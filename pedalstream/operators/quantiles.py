@@ -79,3 +79,16 @@ def lower_quantiles(
     if by:
         return ranked.groupBy(*by).agg(*aggs)
     return ranked.agg(*aggs)
+
+
+def lower_median(df: DataFrame, by: list[str], value: Column, empty: float | None = 0) -> DataFrame:
+    """Exact lower median (the ``ceil(n/2)``-th smallest value) per group, as DOUBLE.
+
+    Groups whose values are all NULL get ``empty`` (0 by default, as the
+    published metrics use).
+    """
+    out = lower_quantiles(df, by, value, {"median": 0.5}, keep_empty_groups=True)
+    median = F.col("median").cast("double")
+    if empty is not None:
+        median = F.coalesce(median, F.lit(float(empty)))
+    return out.select(*by, "n", median.alias("median"))

@@ -125,3 +125,11 @@ def test_hot_group_metrics_do_not_depend_on_partitioning(spark, trips):
     a = sorted(M.window_metrics(trips, 20, 10).collect())
     b = sorted(M.window_metrics(trips.repartition(5), 20, 10).collect())
     assert a == b
+
+
+def test_lower_median_takes_the_lower_middle(spark):
+    from pedalstream.operators.quantiles import lower_median
+
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", None), ("c", 7)], "g string, v int")
+    got = {r.g: (r.n, r.median) for r in lower_median(df, ["g"], F.col("v")).collect()}
+    assert got == {"a": (4, 2.0), "b": (0, 0.0), "c": (1, 7.0)}
