@@ -61,12 +61,12 @@ def metric_histogram(trips: DataFrame, by: list[str]) -> DataFrame:
         *by, F.col("_kv.k").alias(_KIND), F.col("_kv.v").alias("_v")
     )
     hist = Q.value_histogram(values, by + [_KIND], F.col("_v"))
-    if by:
-        # Cluster the (much smaller) histogram by group once: the running
-        # counts per (group, kind) and both aggregations above them then need
-        # no further shuffle.
-        hist = hist.repartition(*by)
-    return Q.running_counts(hist, by + [_KIND])
+    if not by:
+        # One group per kind holding every trip: split it over value ranges.
+        return Q.split_running_counts(hist, [_KIND])
+    # Cluster the (much smaller) histogram by group once: the running counts
+    # per (group, kind) and both aggregations above them need no more shuffles.
+    return Q.running_counts(hist.repartition(*by), by + [_KIND])
 
 
 def trip_metrics(trips: DataFrame, by: list[str], with_count: bool = False) -> DataFrame:

@@ -53,6 +53,39 @@ def running_counts(hist: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def split_running_counts(hist: DataFrame, keys: list[str], parts: int = 64) -> DataFrame:
+    """:func:`running_counts` for a few very large groups (a whole table).
+
+    Each group's distinct values are cut into ``parts`` ranges of about equal
+    size at approximate quantiles of the distinct values; running counts are
+    taken within each range in parallel, then shifted by the counts of the
+    ranges below it.  The range bounds (parts - 1 values per group) and the
+    per-range totals (parts rows per group) are the only data gathered in one
+    place, so use this only where the number of groups is small and known.
+    """
+    if not keys:
+        whole = split_running_counts(hist.withColumn("_g", F.lit(0)), ["_g"], parts)
+        return whole.drop("_g")
+    v = F.col(_V)
+    counted = F.coalesce(F.when(v.isNotNull(), F.col(_C)), F.lit(0))
+    probs = [i / parts for i in range(1, parts)]
+    bounds = hist.groupBy(*keys).agg(F.percentile_approx(_V, probs, 20 * parts).alias("_b"))
+    sub = F.size(F.filter(F.col("_b"), lambda b: b < v))
+    ranged = hist.join(F.broadcast(bounds), keys).select(*keys, _V, _C, counted.alias("_w"), F.coalesce(sub, F.lit(0)).alias("_s"))
+    local = Window.partitionBy(*keys, "_s").orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = ranged.withColumn("_lc", F.sum("_w").over(local))
+    totals = ranged.groupBy(*keys, "_s").agg(F.sum("_w").alias("_st"))
+    below = Window.partitionBy(*keys).orderBy("_s")
+    offsets = totals.select(
+        *keys,
+        "_s",
+        F.coalesce(F.sum("_st").over(below.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_st").over(below.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(_N),
+    )
+    joined = ranged.join(F.broadcast(offsets), keys + ["_s"])
+    return joined.select(*keys, _V, _C, (F.col("_off") + F.col("_lc")).alias(_CUM), _N)
+
+
 def lower_quantile_expr(q: float | Fraction) -> Column:
     """Aggregate over running counts: smallest value with ``cum >= ceil(q * n)``."""
     f = _fraction(q)
@@ -73,7 +106,8 @@ def lower_quantiles(
     With ``keep_empty_groups`` a group whose values are all NULL still gives a
     row, with a count of 0 and NULL quantiles.
     """
-    ranked = running_counts(value_histogram(df, by, value, keep_empty_groups), by)
+    hist = value_histogram(df, by, value, keep_empty_groups)
+    ranked = running_counts(hist, by) if by else split_running_counts(hist, by)
     aggs = [F.max(_N).alias(count_name)]
     aggs += [lower_quantile_expr(q).alias(name) for name, q in quantiles.items()]
     if by:

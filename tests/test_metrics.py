@@ -133,3 +133,22 @@ def test_lower_median_takes_the_lower_middle(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", None), ("c", 7)], "g string, v int")
     got = {r.g: (r.n, r.median) for r in lower_median(df, ["g"], F.col("v")).collect()}
     assert got == {"a": (4, 2.0), "b": (0, 0.0), "c": (1, 7.0)}
+
+
+def test_whole_table_quantiles_split_over_ranges(spark):
+    import math
+    import random
+
+    from pedalstream.operators.quantiles import lower_quantiles, running_counts, split_running_counts, value_histogram
+
+    rng = random.Random(11)
+    rows = [(rng.choice([None] + list(range(-50, 400))),) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "v int")
+    got = lower_quantiles(df, [], F.col("v"), {"q1": 0.01, "q25": 0.25, "q50": 0.5, "q99": 0.99, "q100": 1}).first()
+    vals = sorted(v for (v,) in rows if v is not None)
+    for name, q in (("q1", 0.01), ("q25", 0.25), ("q50", 0.5), ("q99", 0.99), ("q100", 1)):
+        assert getattr(got, name) == vals[math.ceil(q * len(vals)) - 1]
+    hist = value_histogram(df.withColumn("k", F.lit("x")), ["k"], F.col("v"))
+    a = sorted(running_counts(hist, ["k"]).collect())
+    b = sorted(split_running_counts(hist, ["k"], parts=7).select(*a[0].__fields__).collect())
+    assert a == b
