@@ -86,6 +86,7 @@ def test_split_keeps_positions(spark):
 
 
 def test_decode_replaces_each_ill_formed_subsequence(spark):
+    # Deliberately corrupted byte strings, made up for the test.
     samples = [b"ok\r", b"\xef\xbb\xbfhi", b"a\xffb", b"a\xc3b", b"\xe2\x82", b"\xf0\x9f\x98\x80", b"\xed\xa0\x80"]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(samples)], "i int, b binary")
     got = {r.i: r.s for r in df.select("i", decode_utf8(F.col("b")).alias("s")).collect()}
@@ -130,6 +131,7 @@ def test_render_then_parse_is_identity(spark, trip, dur, origin, comma_name):
     assert row.from_station_name == origin.replace(",", "").strip() or row.from_station_name == origin.replace(",", "")
 
 
+# Arbitrary text, made up by hypothesis for the test.
 @settings(max_examples=30, deadline=None)
 @given(st.text(max_size=60))
 def test_no_text_makes_the_parser_fail(spark, text):
