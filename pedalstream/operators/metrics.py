@@ -46,8 +46,13 @@ def windowed(trips: DataFrame, length: int, slide: int, time_col: str = "arrival
     ).drop("_w")
 
 
-def metric_histogram(trips: DataFrame, by: list[str]) -> DataFrame:
-    """Running counts per (group, kind) over durations and ages together."""
+def metric_histogram(trips: DataFrame, by: list[str], split: bool = False) -> DataFrame:
+    """Running counts per (group, kind) over durations and ages together.
+
+    With ``split`` (always without grouping) a group's values are ranked over
+    value ranges in parallel; use it where groups are few and large (days,
+    rider types), not for short windows, where it only adds shuffles.
+    """
     kinds = F.explode(
         F.array(
             F.struct(F.lit(_DURATION).alias("k"), F.col("trip_duration").cast(DURATION_TYPE).alias("v")),
@@ -61,20 +66,21 @@ def metric_histogram(trips: DataFrame, by: list[str]) -> DataFrame:
         *by, F.col("_kv.k").alias(_KIND), F.col("_kv.v").alias("_v")
     )
     hist = Q.value_histogram(values, by + [_KIND], F.col("_v"))
-    if not by:
-        # One group per kind holding every trip: split it over value ranges.
-        return Q.split_running_counts(hist, [_KIND])
+    if split or not by:
+        return Q.split_running_counts(hist, by + [_KIND])
     # Cluster the (much smaller) histogram by group once: the running counts
     # per (group, kind) and both aggregations above them need no more shuffles.
     return Q.running_counts(hist.repartition(*by), by + [_KIND])
 
 
-def trip_metrics(trips: DataFrame, by: list[str], with_count: bool = False) -> DataFrame:
+def trip_metrics(trips: DataFrame, by: list[str], with_count: bool = False, split: bool = False) -> DataFrame:
     """The five metrics per group of ``by`` (for example the window bounds).
 
     ``trips`` needs ``trip_duration``, ``start_time`` and ``birth_year``.
+    ``split`` spreads each group's ranking over value ranges, for few, large
+    groups (see :func:`metric_histogram`).
     """
-    ranked = metric_histogram(trips, by)
+    ranked = metric_histogram(trips, by, split)
     v = F.col(Q._V)
     per_kind = ranked.groupBy(*by, _KIND).agg(
         F.max(Q._N).alias("n"),
@@ -107,11 +113,21 @@ def trip_metrics(trips: DataFrame, by: list[str], with_count: bool = False) -> D
     return out.select(*cols)
 
 
+# Windows at least this long are few and large enough to rank over value ranges.
+SPLIT_WINDOW_SECONDS = 86_400
+
+
 def window_metrics(
     trips: DataFrame, length: int = 10, slide: int = 10, time_col: str = "arrival_time"
 ) -> DataFrame:
-    """Metrics per non-empty window of ``length``/``slide`` seconds over ``time_col``."""
-    return trip_metrics(windowed(trips, length, slide, time_col), ["window_start", "window_end"])
+    """Metrics per non-empty window of ``length``/``slide`` seconds over ``time_col``.
+
+    Windows of a day or longer are few and each holds many trips, so their
+    values are ranked over value ranges in parallel; shorter windows are many
+    and small, and each is ranked by one task.
+    """
+    split = length >= SPLIT_WINDOW_SECONDS
+    return trip_metrics(windowed(trips, length, slide, time_col), ["window_start", "window_end"], split=split)
 
 
 def approx_window_metrics(

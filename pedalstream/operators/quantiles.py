@@ -53,15 +53,25 @@ def running_counts(hist: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL keys match each other (a NULL group is a group)."""
+    renamed = right.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+    )
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
+
+
 def split_running_counts(hist: DataFrame, keys: list[str], parts: int = 64) -> DataFrame:
-    """:func:`running_counts` for a few very large groups (a whole table).
+    """:func:`running_counts` for few, very large groups (up to a whole table).
 
     Each group's distinct values are cut into ``parts`` ranges of about equal
     size at approximate quantiles of the distinct values; running counts are
     taken within each range in parallel, then shifted by the counts of the
-    ranges below it.  The range bounds (parts - 1 values per group) and the
-    per-range totals (parts rows per group) are the only data gathered in one
-    place, so use this only where the number of groups is small and known.
+    ranges below it, so no task sorts all values of a group.  The range bounds
+    (parts - 1 values per group) and per-range totals (parts rows per group)
+    are joined back to the values; adaptive execution broadcasts them when
+    their measured size is small and shuffles them otherwise.
     """
     if not keys:
         whole = split_running_counts(hist.withColumn("_g", F.lit(0)), ["_g"], parts)
@@ -71,7 +81,7 @@ def split_running_counts(hist: DataFrame, keys: list[str], parts: int = 64) -> D
     probs = [i / parts for i in range(1, parts)]
     bounds = hist.groupBy(*keys).agg(F.percentile_approx(_V, probs, 20 * parts).alias("_b"))
     sub = F.size(F.filter(F.col("_b"), lambda b: b < v))
-    ranged = hist.join(F.broadcast(bounds), keys).select(*keys, _V, _C, counted.alias("_w"), F.coalesce(sub, F.lit(0)).alias("_s"))
+    ranged = _join_null_safe(hist, bounds, keys).select(*keys, _V, _C, counted.alias("_w"), F.coalesce(sub, F.lit(0)).alias("_s"))
     local = Window.partitionBy(*keys, "_s").orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_lc", F.sum("_w").over(local))
     totals = ranged.groupBy(*keys, "_s").agg(F.sum("_w").alias("_st"))
@@ -82,7 +92,7 @@ def split_running_counts(hist: DataFrame, keys: list[str], parts: int = 64) -> D
         F.coalesce(F.sum("_st").over(below.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.sum("_st").over(below.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(_N),
     )
-    joined = ranged.join(F.broadcast(offsets), keys + ["_s"])
+    joined = _join_null_safe(ranged, offsets, keys + ["_s"])
     return joined.select(*keys, _V, _C, (F.col("_off") + F.col("_lc")).alias(_CUM), _N)
 
 
@@ -100,14 +110,17 @@ def lower_quantiles(
     quantiles: dict[str, float | Fraction],
     count_name: str = "n",
     keep_empty_groups: bool = False,
+    split: bool = False,
 ) -> DataFrame:
     """One row per group with its value count and each requested lower quantile.
 
     With ``keep_empty_groups`` a group whose values are all NULL still gives a
-    row, with a count of 0 and NULL quantiles.
+    row, with a count of 0 and NULL quantiles.  With ``split`` (always for no
+    grouping) each group's values are ranked over value ranges in parallel,
+    for jobs whose groups are few and large.
     """
     hist = value_histogram(df, by, value, keep_empty_groups)
-    ranked = running_counts(hist, by) if by else split_running_counts(hist, by)
+    ranked = split_running_counts(hist, by) if split or not by else running_counts(hist, by)
     aggs = [F.max(_N).alias(count_name)]
     aggs += [lower_quantile_expr(q).alias(name) for name, q in quantiles.items()]
     if by:

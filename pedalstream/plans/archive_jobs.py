@@ -82,6 +82,7 @@ def duration_quartiles(spark: SparkSession, folder: str) -> DataFrame:
         F.col("trip_duration"),
         {"q25": 0.25, "q50": 0.5, "q75": 0.75},
         "trip_count",
+        split=True,
     )
     return q.select("from_station_id", "trip_count", "q25", "q50", "q75")
 
@@ -102,7 +103,9 @@ def median_age_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Exact lower median rider age per gender text (NULL is its own group)."""
     trips = unique_trips(spark, folder)
     ages = trips.select("gender", M.rider_age(F.col("start_time"), F.col("birth_year")).alias("age"))
-    med = Q.lower_quantiles(ages, ["gender"], F.col("age"), {"median": 0.5}, "age_count", keep_empty_groups=True)
+    med = Q.lower_quantiles(
+        ages, ["gender"], F.col("age"), {"median": 0.5}, "age_count", keep_empty_groups=True, split=True
+    )
     return med.select(
         "gender",
         F.col("age_count").cast("bigint").alias("age_count"),

@@ -65,7 +65,7 @@ def arrival_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
         utc_date(F.col("start_time")).alias("day"),
         (F.unix_seconds("arrival_time") - F.unix_seconds("end_time")).alias("lag"),
     )
-    ranked = Q.running_counts(Q.value_histogram(lagged, ["day"], F.col("lag")), ["day"])
+    ranked = Q.split_running_counts(Q.value_histogram(lagged, ["day"], F.col("lag")), ["day"])
     v, c = F.col(Q._V), F.col(Q._C)
     return ranked.groupBy("day").agg(
         F.max(Q._N).alias("trip_count"),

@@ -86,7 +86,12 @@ def top_routes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 def median_duration_by_station(spark: SparkSession, folder: str) -> DataFrame:
     """Exact lower median duration and trip count per origin station id."""
     out = lower_quantiles(
-        feed_trips(spark, folder), ["from_station_id"], F.col("trip_duration"), {"median": 0.5}, "trip_count"
+        feed_trips(spark, folder),
+        ["from_station_id"],
+        F.col("trip_duration"),
+        {"median": 0.5},
+        "trip_count",
+        split=True,
     )
     return out.select(
         "from_station_id", "trip_count", F.col("median").cast("double").alias("median_trip_duration")
@@ -95,7 +100,7 @@ def median_duration_by_station(spark: SparkSession, folder: str) -> DataFrame:
 
 def median_duration_by_user_type(spark: SparkSession, folder: str) -> DataFrame:
     """Exact lower median and truncated mean duration per rider type (NULL included)."""
-    m = M.trip_metrics(feed_trips(spark, folder), ["user_type"], with_count=True)
+    m = M.trip_metrics(feed_trips(spark, folder), ["user_type"], with_count=True, split=True)
     return m.select("user_type", "trip_count", "median_trip_duration", "avg_trip_duration")
 
 
