@@ -18,6 +18,7 @@ from pedalstream.plans.common import FILE_TRIPS_SQL, file_lines, window_metrics_
 from pedalstream.schemas import BAD_NUMBER, DROPPED, FIELD_COUNT, SLOT_SECONDS, TRIP, TRIP_COLUMNS
 from pedalstream.settings import new_run_dir
 from pedalstream.sinks.files import append, path_exists
+from pedalstream.sources.tables import read_slots
 from pedalstream.streaming.report import WindowReport, current_metrics
 
 LINEAGE = ["file_path", "line_number"]
@@ -82,12 +83,9 @@ def ingest_lines(lines: DataFrame, archive: str, rejects: str) -> None:
         bad = rejects_from_classified(classified, LINEAGE + ["bucket"])
         for rows, path in ((trips, archive), (bad, rejects)):
             if path_exists(spark, path):
-                seen = (
-                    spark.read.parquet(path)
-                    .where(F.col("bucket").between(span["lo"], span["hi"]))
-                    .select(*LINEAGE)
-                )
-                rows = rows.join(seen, LINEAGE, "left_anti")
+                seen = read_slots(spark, path, span["lo"], span["hi"], SLOT_SECONDS)
+                if seen is not None:
+                    rows = rows.join(seen.select(*LINEAGE), LINEAGE, "left_anti")
             append(rows, path, partition_by=["bucket"])
     finally:
         classified.unpersist()

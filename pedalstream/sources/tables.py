@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,3 +23,31 @@ def table_glob(folder: str, name: str) -> str:
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one table; columns are pruned and filters pushed at the scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+# Up to this many slot folders are read by naming them in one glob.
+MAX_SLOT_GLOB = 20_000
+
+
+def read_slots(
+    spark: SparkSession, path: str, first_slot: int, last_slot: int, slot_seconds: int
+) -> DataFrame | None:
+    """Rows of a table partitioned by ``bucket`` (slot start, epoch seconds),
+    for the slots from ``first_slot`` to ``last_slot``.
+
+    The slot folders are named in one glob instead of listing the whole
+    table, whose folder count grows with its age; absent slots match nothing.
+    Past ``MAX_SLOT_GLOB`` slots the table is listed and pruned by filter.
+    Returns None when none of the slots exists yet.
+    """
+    slots = range(first_slot, last_slot + slot_seconds, slot_seconds)
+    if len(slots) <= MAX_SLOT_GLOB:
+        pattern = f"{path}/bucket={{{','.join(str(b) for b in slots)}}}"
+        try:
+            return spark.read.option("basePath", path).parquet(pattern)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+    bucket = F.col("bucket")
+    return spark.read.parquet(path).where((bucket >= F.lit(first_slot)) & (bucket <= F.lit(last_slot)))

@@ -29,3 +29,19 @@ def test_backfill_of_a_day_range_keeps_other_days(spark, scratch):
     after = spark.read.parquet(f"{root}/metrics")
     other = {tuple(r) for r in after.where(F.col("window_day") != F.lit(day.date())).drop("window_day").collect()}
     assert other == {r for r in before if r[0].date() != day.date()}
+
+
+def test_ingest_in_parts_then_again_loads_each_line_once(spark, scratch):
+    from pedalstream.operators.parsing import parse_trips
+    from pedalstream.plans.common import file_lines
+    from pedalstream.plans.file_jobs import ingest_lines
+
+    lines = file_lines(spark, data_dir("sf0.01"))
+    paths = sorted(r.file_path for r in lines.select("file_path").distinct().collect())
+    first = lines.where(F.col("file_path").isin(paths[: len(paths) // 2]))
+    rest = lines.where(~F.col("file_path").isin(paths[: len(paths) // 2]))
+    for part in (first, rest, lines):
+        ingest_lines(part, f"{scratch}/archive", f"{scratch}/rejects")
+    archived = spark.read.parquet(f"{scratch}/archive")
+    assert archived.count() == parse_trips(lines).count()
+    assert archived.select("file_path", "line_number").distinct().count() == archived.count()
