@@ -113,14 +113,15 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total
 
 
-def byte_ngrams(data: np.ndarray, bounds: np.ndarray, size: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def byte_ngrams(
+    data: np.ndarray, bounds: np.ndarray, size: int, bits: int, table: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """(bucket of the ``size`` bytes from every position on, positions that begin no n-gram).
 
     Runs of bytes that leave their text or the slice fall under the second array,
-    which callers blank out.  White space counts as one character.
+    which callers blank out.  Bytes with the same number in ``table`` are alike.
     """
-    table = byte_table(letters_only=False).astype(np.uint32)
-    codes = np.concatenate([table[data], np.zeros(size - 1, np.uint32)])
+    codes = np.concatenate([table.astype(np.uint32)[data], np.zeros(size - 1, np.uint32)])
     hashes = codes[: len(data)].copy()
     for step in range(1, size):
         hashes *= np.uint32(0x01000193)

@@ -8,8 +8,10 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pedalstream.llm import html_extraction, mixing, packing, quality_rules
+from pedalstream.llm import html_extraction, language_id, mixing, packing, quality_rules, subword_quality, toxicity, warc
+from pedalstream.llm.samples import held_out
 from pedalstream.sources.tables import load_table
 
 
@@ -40,3 +42,41 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     return html_extraction.extract_main_text(load_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as a record of normalised archives, read back from them."""
+    return warc.archive_pages(load_table(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def scored_documents(spark: SparkSession, folder: str, label: str, model, parts: int, part: int) -> DataFrame:
+    """Train on the labelled rows outside the held-out part and score all documents."""
+    documents, labels = load_table(spark, folder, "documents"), load_table(spark, folder, "labels")
+    trained = model.train(documents, labels, label, ~held_out(parts, part))
+    return model.score_texts(documents, trained).select(
+        "doc_id", held_out(parts, part).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Text quality of every document, learned from ``labels.quality``."""
+    return scored_documents(spark, folder, "quality", subword_quality, parts=4, part=2)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from ``labels.toxic``."""
+    return scored_documents(spark, folder, "toxic", toxicity, parts=3, part=1)
+
+
+def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document and web page; each row has a doc_id or a page_id.
+
+    Documents have no address, so their source takes the place of the host.
+    """
+    documents = load_table(spark, folder, "documents")
+    pages = language_id.page_evidence(load_table(spark, folder, "pages"))
+    texts = documents.select("doc_id", "text", F.col("source").alias("host"))
+    everything = texts.unionByName(pages, allowMissingColumns=True)
+    return language_id.identify_languages(everything, language_id.learn_profiles(documents))

@@ -40,8 +40,9 @@ class Subwords(NamedTuple):
 
 
 def subwords(data: np.ndarray, bounds: np.ndarray) -> Subwords:
-    ngrams, blank = byte_ngrams(data, bounds, NGRAM, BITS)
-    words, ends, _ = hash_words(data, bounds, byte_table(letters_only=False))
+    table = byte_table(letters_only=False)
+    ngrams, blank = byte_ngrams(data, bounds, NGRAM, BITS, table)
+    words, ends, _ = hash_words(data, bounds, table)
     windows, window_ends = word_windows(words, ends, 3)
     owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(window_ends))
     # The text's number in the high bits keeps equal windows of different texts apart.

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalstream.llm.hashing import byte_table, hash_words, mixed, sums, text_bytes
+from pedalstream.llm.hashing import byte_table, hash_words, mixed, text_bytes
 from pedalstream.llm.samples import counted, labelled_features
 from pedalstream.llm.text import slices
 
@@ -42,10 +42,10 @@ def distinct_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
 
 def fit(
     rows: list[tuple[int, np.ndarray, np.ndarray]],
-    epochs: int = 4,
-    alpha: float = 0.3,
+    epochs: int = 3,
+    alpha: float = 2.0,
     beta: float = 1.0,
-    l1: float = 0.5,
+    l1: float = 3.0,
     l2: float = 0.1,
 ) -> np.ndarray:
     """Weights of all coordinates; ``BIAS`` is on in every text and not shrunk."""
