@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstream.llm import html_extraction, language_id, mixing, packing, quality_rules, subword_quality, toxicity, warc
+from pedalstream.llm import (
+    embedding_dedup,
+    html_extraction,
+    language_id,
+    mixing,
+    packing,
+    quality_rules,
+    subword_quality,
+    toxicity,
+    warc,
+    weighted_minhash,
+)
 from pedalstream.llm.samples import held_out
 from pedalstream.sources.tables import load_table
 
@@ -20,6 +31,16 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_batches(load_table(spark, folder, "documents"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document, and the one document kept of each."""
+    return weighted_minhash.duplicate_classes(load_table(spark, folder, "documents"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and connected components of all embedding vectors."""
+    return embedding_dedup.link_vectors(load_table(spark, folder, "embeddings"))
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of the sources by weight takes of each document."""
     mix = mixing.mix_sources(load_table(spark, folder, "documents"))
