@@ -170,11 +170,12 @@ def mix_sources(
     )
 
 
-def draw_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mix itself: every occurrence of a document as a row, shuffled by shard.
+def draw_documents(documents: DataFrame, mix: DataFrame, pieces: int = 8) -> DataFrame:
+    """The mix itself: every occurrence of a document as a row, shuffled inside its shard.
 
     Returns the columns of ``documents``; a document that the mix takes only in
-    part is cut after the words taken, white space kept.
+    part is cut after the words taken, white space kept.  A shard is written in
+    ``pieces``, among which its documents are dealt at random.
     """
     columns = [F.col(f"d.{c}") for c in documents.columns if c not in ("text", "n_chars")]
     draws = mix.where("taken > 0").dropDuplicates(["doc_id", "text_hash"]).select(
@@ -191,8 +192,10 @@ def draw_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     )
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
+    place = F.xxhash64("doc_id", "_round")
     return (
-        mixed.repartition("_shard")
-        .sortWithinPartitions("_shard", F.xxhash64("doc_id", "_round"))
+        mixed.withColumns({"_place": place, "_piece": F.pmod(place, F.lit(pieces))})
+        .repartition("_shard", "_piece")
+        .sortWithinPartitions("_shard", "_piece", "_place")
         .select(*documents.columns)
     )

@@ -75,22 +75,20 @@ def rule_mask(rules: tuple[str, ...]) -> int:
     return sum(1 << names.index(rule) for rule in rules)
 
 
-def rule_ledger(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, every measurement and ``fail_bits``.
+def rule_ledger(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",), text_col: str = "text") -> DataFrame:
+    """One row per document: the columns to ``keep``, every measurement and ``fail_bits``.
 
     Null and empty texts measure 0 everywhere and so fail ``too_few_words``;
-    repeated rows are measured each; other columns are not carried.
+    repeated rows are measured each.
     """
-    source = documents.select(F.col(id_col), F.col(text_col))
-    schema = T.StructType(
-        [T.StructField(id_col, source.schema[0].dataType)] + [T.StructField(m, T.LongType()) for m in MEASURES]
-    )
+    source = documents.select(*keep, F.col(text_col).alias("_text"))
+    schema = T.StructType([source.schema[c] for c in keep] + [T.StructField(m, T.LongType()) for m in MEASURES])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
-            rows = [measure(text.as_py()) for text in batch.column(1)]
-            columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[id_col, *MEASURES])
+        for batch in slices(batches, "_text"):
+            rows = [measure(text.as_py()) for text in batch.column("_text")]
+            columns = [*batch.columns[:-1], *(pa.array(column, pa.int64()) for column in zip(*rows))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keep, *MEASURES])
 
     bits = sum(
         (F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, condition in enumerate(RULES.values())),

@@ -224,8 +224,9 @@ def duplicate_classes(
 
     shared = documents.sparkSession.sparkContext.broadcast(rarity)
     candidates = written(block_pairs(postings, block), "candidates")
+    # Candidates are a share of all documents, so their texts are fetched by merging at every size.
     compared = (
-        candidates.join(texts, "id")
+        candidates.join(texts.hint("merge"), "id")
         .select("key", "low", "high", "side", "id", "text")
         .repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high")
@@ -246,8 +247,12 @@ def duplicate_classes(
 def drop_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The documents without all but one of each class of near duplicates.
 
-    Of rows that share the kept id one stays; rows with a null id all stay.
+    Of rows that share an id one stays; rows with a null id all stay.  Only ids
+    are shuffled, and the rows of repeated ids.
     """
-    kept = duplicate_classes(documents, **options).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    left = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.unionByName(documents.where("doc_id IS NULL"))
+    classes = duplicate_classes(documents, **options)
+    repeated = documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    dropped = written(classes.where("NOT kept").select("doc_id").distinct(), "dropped")
+    once = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    left = documents.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return left.join(dropped, "doc_id", "left_anti").select(*documents.columns)
