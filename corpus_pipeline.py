@@ -26,7 +26,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.col("source").alias("host"))
     texts = texts.withColumns({"declared": F.lit(None).cast("string"), "suffix": F.lit(None).cast("string")})
     found = language_id.identify_languages(texts, language_id.learn_profiles(docs))
-    rejected = found.where("NOT accepted").select("doc_id", "text_hash").alias("r")
+    # Written first, as the known size of a table decides whether the texts need to be shuffled.
+    rejected = written(found.where("NOT accepted").select("doc_id", "text_hash"), "rejected").alias("r")
     same = F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.xxhash64("d.text") == F.col("r.text_hash"))
     return docs.alias("d").join(rejected, same, "left_anti")
 

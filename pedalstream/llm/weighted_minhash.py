@@ -247,11 +247,13 @@ def duplicate_classes(
 def drop_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The documents without all but one of each class of near duplicates.
 
-    Of rows that share an id one stays; rows with a null id all stay.  Only ids
-    are shuffled, and the rows of repeated ids.
+    Of rows that share an id one stays; rows with a null id all stay.  The ids to
+    drop are written first, as the known size of a table decides whether the
+    texts need to be shuffled.
     """
     classes = duplicate_classes(documents, **options)
     repeated = documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    repeated = written(repeated, "repeated")
     dropped = written(classes.where("NOT kept").select("doc_id").distinct(), "dropped")
     once = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     left = documents.join(repeated, "doc_id", "left_anti").unionByName(once)
