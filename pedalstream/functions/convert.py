@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pedalstream.schemas import METRIC_TYPE, TIME_PATTERN
 
 _MICROS_PER_DAY = 86_400_000_000
+# The cast alone would pass over control characters around the digits.
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def parse_utc_time(text: Column) -> Column:
@@ -21,7 +23,7 @@ def parse_utc_time(text: Column) -> Column:
 
 def strict_int(text: Column, sql_type: str = "bigint") -> Column:
     """Cast text that spells an integer; ``1989.0``, ``12a`` or overflow give NULL."""
-    return text.try_cast(sql_type)
+    return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
 
 
 def utc_date(ts: Column) -> Column:

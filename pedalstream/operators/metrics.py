@@ -99,12 +99,14 @@ def trip_metrics(trips: DataFrame, by: list[str], with_count: bool = False, spli
         F.max(F.when(is_d, F.col("total"))).alias("_total"),
         F.max(F.when(is_d, F.col("med"))).alias("_med"),
         F.max(F.when(is_a, F.col("med"))).alias("_age"),
-    ).where(F.col("_n").isNotNull())
+    )
+    # Without grouping there is always one row, with a count of 0 if there are no trips.
+    out = out.where(F.col("_n").isNotNull()) if by else out.withColumn("_n", F.coalesce("_n", F.lit(0)))
     cols = [
         *by,
         truncate_2(F.col("_mx")).alias("max_trip_duration"),
         truncate_2(F.col("_mn")).alias("min_trip_duration"),
-        truncated_mean(F.col("_total"), F.col("_n")).alias("avg_trip_duration"),
+        truncated_mean(F.col("_total"), F.nullif(F.col("_n"), F.lit(0))).alias("avg_trip_duration"),
         F.col("_med").cast("double").alias("median_trip_duration"),
         F.coalesce(F.col("_age").cast("double"), F.lit(0.0)).alias("median_rider_age"),
     ]

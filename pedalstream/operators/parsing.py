@@ -40,7 +40,7 @@ from pedalstream.schemas import (
 )
 
 _FIELDS = "_fields"
-_RECORD_ID = "^[0-9]+$"
+_RECORD_ID = r"^[0-9]+\z"
 
 
 def messages_to_lines(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -71,7 +71,9 @@ def split_running_counts(hist: DataFrame, keys: list[str], parts: int = 64) -> D
     ranges below it, so no task sorts all values of a group.  The range bounds
     (parts - 1 values per group) and per-range totals (parts rows per group)
     are joined back to the values; adaptive execution broadcasts them when
-    their measured size is small and shuffles them otherwise.
+    their measured size is small and shuffles them otherwise.  The bounds use
+    the counts too, so both uses of the histogram need the same columns and
+    share one scan and shuffle.
     """
     if not keys:
         whole = split_running_counts(hist.withColumn("_g", F.lit(0)), ["_g"], parts)
@@ -79,9 +81,11 @@ def split_running_counts(hist: DataFrame, keys: list[str], parts: int = 64) -> D
     v = F.col(_V)
     counted = F.coalesce(F.when(v.isNotNull(), F.col(_C)), F.lit(0))
     probs = [i / parts for i in range(1, parts)]
-    bounds = hist.groupBy(*keys).agg(F.percentile_approx(_V, probs, 20 * parts).alias("_b"))
+    bounds = hist.groupBy(*keys).agg(F.percentile_approx(_V, probs, 20 * parts).alias("_b"), F.sum(counted).alias(_N))
     sub = F.size(F.filter(F.col("_b"), lambda b: b < v))
-    ranged = _join_null_safe(hist, bounds, keys).select(*keys, _V, _C, counted.alias("_w"), F.coalesce(sub, F.lit(0)).alias("_s"))
+    ranged = _join_null_safe(hist, bounds, keys).select(
+        *keys, _V, _C, _N, counted.alias("_w"), F.coalesce(sub, F.lit(0)).alias("_s")
+    )
     local = Window.partitionBy(*keys, "_s").orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_lc", F.sum("_w").over(local))
     totals = ranged.groupBy(*keys, "_s").agg(F.sum("_w").alias("_st"))
@@ -90,7 +94,6 @@ def split_running_counts(hist: DataFrame, keys: list[str], parts: int = 64) -> D
         *keys,
         "_s",
         F.coalesce(F.sum("_st").over(below.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_st").over(below.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(_N),
     )
     joined = _join_null_safe(ranged, offsets, keys + ["_s"])
     return joined.select(*keys, _V, _C, (F.col("_off") + F.col("_lc")).alias(_CUM), _N)

@@ -18,7 +18,6 @@ from pedalstream.plans.common import FILE_TRIPS_SQL, file_lines, window_metrics_
 from pedalstream.schemas import BAD_NUMBER, DROPPED, FIELD_COUNT, SLOT_SECONDS, TRIP, TRIP_COLUMNS
 from pedalstream.settings import new_run_dir
 from pedalstream.sinks.files import append, path_exists
-from pedalstream.sources.tables import read_slots
 from pedalstream.streaming.report import WindowReport, current_metrics
 
 LINEAGE = ["file_path", "line_number"]
@@ -68,35 +67,31 @@ def ingest_lines(lines: DataFrame, archive: str, rejects: str) -> None:
 
     Trips carry their file path and line number; both tables are stored by
     10-minute arrival slot.  A (file_path, line_number) already loaded is
-    skipped, so loading the same files again adds no rows.  A file's lines
-    share its modification time and so its slot: only the slots this load
-    touches are read to find what is already there.
+    skipped, so loading the same files again adds no rows, also if their
+    modification times and so their slots have changed: the two columns are
+    looked up in the whole archive.
     """
     spark = lines.sparkSession
     classified = classify_lines(lines).withColumn("bucket", arrival_slot(F.col("arrival_time"), SLOT_SECONDS))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        span = classified.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).first()
-        if span is None or span["lo"] is None:
-            return
         trips = trips_from_classified(classified, LINEAGE + ["bucket"])
         bad = rejects_from_classified(classified, LINEAGE + ["bucket"])
         for rows, path in ((trips, archive), (bad, rejects)):
             if path_exists(spark, path):
-                seen = read_slots(spark, path, span["lo"], span["hi"], SLOT_SECONDS)
-                if seen is not None:
-                    rows = rows.join(seen.select(*LINEAGE), LINEAGE, "left_anti")
+                # The schema is given, as a table without rows yet has no file to take it from.
+                seen = spark.read.schema(rows.select(*LINEAGE).schema).parquet(path)
+                rows = rows.join(seen, LINEAGE, "left_anti")
             append(rows, path, partition_by=["bucket"])
     finally:
         classified.unpersist()
 
 
 def ingest_feed_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load the landing files into the typed archive, twice to show it is idempotent."""
+    """Load the landing files into the typed archive; files loaded before add no rows."""
     root = root or new_run_dir(spark, "ingest_feed_files")
     lines = file_lines(spark, folder)
-    for _ in range(2):
-        ingest_lines(lines, f"{root}/archive", f"{root}/rejects")
+    ingest_lines(lines, f"{root}/archive", f"{root}/rejects")
     return spark.read.parquet(f"{root}/archive").select(*LINEAGE, *TRIP_COLUMNS)
 
 

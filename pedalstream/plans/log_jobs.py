@@ -49,8 +49,9 @@ def merge_into_table(spark: SparkSession, updates: DataFrame, table: str) -> Non
     """
     work_root(spark)
     updates = updates.withColumn("window_day", utc_date(F.col("window_start")))
+    days = updates.agg(F.min("window_day").alias("first"), F.max("window_day").alias("last")).first()
     try:
-        current = spark.read.parquet(table)
+        current = spark.read.parquet(table).where(F.col("window_day").between(days["first"], days["last"]))
         touched = updates.select("run_id", "window_day").distinct()
         current = current.join(touched, ["run_id", "window_day"], "left_semi").drop("window_day")
     except Exception as err:  # the table does not exist yet
@@ -65,16 +66,17 @@ def merge_into_table(spark: SparkSession, updates: DataFrame, table: str) -> Non
 def merge_window_metrics(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Upsert the metrics log into a table keyed by (run_id, window_start, window_end).
 
-    The log is merged twice to show the merge is idempotent; the table read
-    back holds, per window, the metrics of its latest revision, the earliest
-    and latest publication, and the number of distinct revisions.
+    Merging the same log again changes nothing.  The table read back holds, per
+    window, the metrics of its latest revision, the earliest and latest
+    publication, and the number of distinct revisions.
     """
     use_utc(spark)
     table = table or new_run_dir(spark, "merge_window_metrics")
     log = load_table(spark, folder, "metric_log")
     merge_into_table(spark, log, table)
-    merge_into_table(spark, log, table)
-    return merged_view(spark.read.parquet(table).drop("window_day"))
+    # The run id is part of the folder names, which are read back as INT.
+    merged = spark.read.parquet(table).withColumn("run_id", F.col("run_id").cast("bigint"))
+    return merged_view(merged.drop("window_day"))
 
 
 # Reference SQL (DuckDB) for the jobs above, used by the tests.
