@@ -15,6 +15,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalstream.settings import work_root
+
 _C, _CUM, _N, _V = "_qc", "_qcum", "_qn", "_qv"
 
 
@@ -71,17 +73,21 @@ def split_running_counts(hist: DataFrame, keys: list[str], parts: int = 64) -> D
     ranges below it, so no task sorts all values of a group.  The range bounds
     (parts - 1 values per group) and per-range totals (parts rows per group)
     are joined back to the values; adaptive execution broadcasts them when
-    their measured size is small and shuffles them otherwise.  The bounds use
-    the counts too, so both uses of the histogram need the same columns and
-    share one scan and shuffle.
+    their measured size is small and shuffles them otherwise.
+
+    The histogram and the bounds are checkpointed: the input is scanned once, and
+    every use sees the same bounds, which an approximate quantile computed anew
+    would not promise.
     """
     if not keys:
         whole = split_running_counts(hist.withColumn("_g", F.lit(0)), ["_g"], parts)
         return whole.drop("_g")
+    work_root(hist.sparkSession)
+    hist = hist.checkpoint()
     v = F.col(_V)
     counted = F.coalesce(F.when(v.isNotNull(), F.col(_C)), F.lit(0))
     probs = [i / parts for i in range(1, parts)]
-    bounds = hist.groupBy(*keys).agg(F.percentile_approx(_V, probs, 20 * parts).alias("_b"), F.sum(counted).alias(_N))
+    bounds = hist.groupBy(*keys).agg(F.percentile_approx(_V, probs, 20 * parts).alias("_b"), F.sum(counted).alias(_N)).checkpoint()
     sub = F.size(F.filter(F.col("_b"), lambda b: b < v))
     ranged = _join_null_safe(hist, bounds, keys).select(
         *keys, _V, _C, _N, counted.alias("_w"), F.coalesce(sub, F.lit(0)).alias("_s")

@@ -44,9 +44,8 @@ def test_large_groups_are_ranked_in_one_scan(spark, scratch):
     spark.range(1000).select((F.col("id") % 3).alias("g"), "id").write.parquet(f"{scratch}/t")
     ranked = lower_quantiles(spark.read.parquet(f"{scratch}/t"), ["g"], F.col("id"), {"median": 0.5}, split=True)
     assert {r.g: r.median for r in ranked.collect()} == {0: 498, 1: 499, 2: 500}
-    plan = ranked._jdf.queryExecution().executedPlan().toString()
-    final = plan.split("== Initial Plan ==")[0]
-    assert "ReusedExchange" in final or final.count("Scan parquet") == 1
+    # What is left to do starts from the kept histogram.
+    assert "parquet" not in ranked._jdf.queryExecution().executedPlan().toString()
 
 
 def test_report_continues_from_its_checkpoint(spark, scratch):
