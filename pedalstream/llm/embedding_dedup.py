@@ -22,6 +22,8 @@ from pedalstream.llm.groups import block_pairs, local_roots, steps
 from pedalstream.llm.tables import written
 
 SHARED = 3
+# Pivot numbers take this many bits of a key.
+PIVOT_BITS = 10
 
 
 def choose_pivots(sample: np.ndarray, count: int, apart: float = 0.5) -> np.ndarray:
@@ -67,7 +69,7 @@ def nearest_pivots(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: i
                 keys = np.zeros((len(rows), len(sets)), np.int64)
                 for column, places in enumerate(sets):
                     for place in places:
-                        keys[:, column] = keys[:, column] << 9 | order[:, place]
+                        keys[:, column] = keys[:, column] << PIVOT_BITS | order[:, place]
                 keys |= labels[rows, None].astype(np.int64) << 32
                 columns = [pa.array(ids[rows]), lists.take(pa.array(rows))]
                 for values in (order, keys):
@@ -99,7 +101,7 @@ def pair_up(group: pa.Table, least: float) -> pa.RecordBatch:
     first = linked.copy()
     if linked.any() and width:
         key = group.column("key")[0].as_py()
-        own = [key >> 9 * place & 511 for place in range(width)]
+        own = [key >> PIVOT_BITS * place & ((1 << PIVOT_BITS) - 1) for place in range(width)]
         earlier = (pivots < own[0]) & ~np.isin(pivots, own)
         for place in np.flatnonzero(earlier.any(axis=0)):
             for other in range(pivots.shape[1]):
@@ -121,7 +123,7 @@ def compare(batches, least: float):
 
 
 def link_vectors(
-    vectors: DataFrame, least: float = 0.93, pivots: int = 128, nearest: int = 6, sample: int = 4096, block: int = 1024
+    vectors: DataFrame, least: float = 0.93, density: float = 6.0, nearest: int = 6, sample: int = 4096, block: int = 1024
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of (``vec_id``, ``embedding``, ``label``).
 
@@ -131,6 +133,9 @@ def link_vectors(
     a null id, label, vector or component, a component that is not finite, or a
     vector of zeros link with nothing.  Equal vectors are compared once, for all
     their rows.  Pivots are fitted on ``sample`` vectors; all vectors are indexed.
+    There are ``density`` times the cube root of the vectors' number of pivots, as
+    many as a key can name at most, so that lists of three keep their length as the
+    table grows.
     """
     spark = vectors.sparkSession
     vector = F.col("embedding").cast("array<double>")
@@ -149,6 +154,7 @@ def link_vectors(
     by_size: dict[int, list[np.ndarray]] = {}
     for one in found:
         by_size.setdefault(len(one), []).append(one.values.to_numpy())
+    pivots = min(1 << PIVOT_BITS, 1 + round(density * distinct.count() ** (1 / 3)))
     points = {size: choose_pivots(unit(np.stack(some)), pivots) for size, some in by_size.items()}
 
     index = written(nearest_pivots(kept, points, nearest), "pivot-index")
