@@ -39,6 +39,24 @@ def repair_line(line: Column) -> Column:
     return F.translate(spliced, '"', "")
 
 
+def repair_every_quote(line: Column) -> Column:
+    """Undo the quoting of every quoted part, not of the first one only.
+
+    Parts lie between the 1st and 2nd mark, the 3rd and 4th and so on, where a
+    mark is a doubled quote if the line holds one, else a single quote; a last
+    mark without a partner opens nothing.  Commas inside parts are deleted, then
+    every quote character.
+    """
+    parts = F.when(F.contains(line, F.lit(DOUBLED_QUOTE)), F.split(line, DOUBLED_QUOTE, -1)).otherwise(
+        F.split(line, '"', -1)
+    )
+
+    def unquoted(part: Column, i: Column) -> Column:
+        return F.when((i % 2 == 1) & (i < F.size(parts) - 1), F.translate(part, ",", "")).otherwise(part)
+
+    return F.translate(F.array_join(F.transform(parts, unquoted), ""), '"', "")
+
+
 def split_line(repaired: Column) -> Column:
     """Split at every comma, keeping empty fields (n commas give n+1 fields)."""
     return F.split(repaired, ",", -1)

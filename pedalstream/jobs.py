@@ -11,6 +11,7 @@ from pedalstream.plans import (
     feed_health,
     feed_metrics,
     file_jobs,
+    fleet_jobs,
     log_jobs,
     publish_jobs,
     stream_jobs,
@@ -18,7 +19,7 @@ from pedalstream.plans import (
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (feed_health, feed_metrics, archive_jobs, log_jobs, file_jobs, publish_jobs, stream_jobs)
+_MODULES = (feed_health, feed_metrics, archive_jobs, fleet_jobs, log_jobs, file_jobs, publish_jobs, stream_jobs)
 # Building blocks with a job's signature that are not jobs themselves.
 _SKIP = {"unique_trips"}
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pedalstream.functions.convert import parse_utc_time, strict_int
 from pedalstream.functions.text import (
     decode_utf8,
+    repair_every_quote,
     repair_line,
     split_line,
     trim_controls,
@@ -174,6 +175,13 @@ def rejected_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     return rejects_from_classified(classify_lines(lines), keep)
 
 
+def recovered_trips(lines: DataFrame) -> DataFrame:
+    """Trips from lines rejected for their field count, with every quoted part honoured."""
+    rejects = classify_lines(lines).where(F.col("outcome") == FIELD_COUNT)
+    again = rejects.select(F.col("line").alias("original"), repair_every_quote(F.col("line")).alias("line"), "arrival_time")
+    return trips_from_classified(classify_lines(again).withColumn("line", F.col("original")))
+
+
 def line_outcomes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every line's outcome; ``has_raw_line`` is set for trips only."""
     keep = keep or []
@@ -192,6 +200,7 @@ __all__ = [
     "line_outcomes",
     "messages_to_lines",
     "parse_trips",
+    "recovered_trips",
     "rejected_lines",
     "rejects_from_classified",
     "repaired_lines",

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstream.functions.convert import utc_date
+from pedalstream.functions.windows import arrival_slot
 from pedalstream.operators import metrics as M
-from pedalstream.operators.parsing import rejects_from_classified, trips_from_classified
+from pedalstream.operators.neighbours import with_previous
+from pedalstream.operators.parsing import recovered_trips, rejects_from_classified, trips_from_classified
 from pedalstream.operators import quantiles as Q
+from pedalstream.plans.common import MESSAGE_TRIPS_SQL, PARSED_SQL, windows_sql, with_ctes
 from pedalstream.plans.common import classified_messages, feed_trips, message_lines
-from pedalstream.settings import use_utc
+from pedalstream.schemas import RECOVERED_BATCH, SLOT_SECONDS, TRIP_COLUMNS
+from pedalstream.settings import new_run_dir, use_utc
+from pedalstream.sinks.files import overwrite_partitions
 from pedalstream.sources.tables import load_table
-from pedalstream.plans.common import MESSAGE_TRIPS_SQL, windows_sql
 
 DAY = 86_400
 WINDOW = ["window_start", "window_end"]
@@ -115,6 +119,44 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def recover_rejected_trips(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Trips won back from lines rejected for their quoting, added to the trip archive.
+
+    The feed's repair undoes the first quoted part of a line only; lines with
+    more (a long duration and a station name with a comma) end up with too many
+    fields.  Here every quoted part is honoured.  The trips go to ``archive``
+    under a batch id of their own, so another run replaces them.
+    """
+    archive = archive or new_run_dir(spark, "recover_rejected_trips")
+    trips = recovered_trips(message_lines(spark, folder, []))
+    bucket = arrival_slot(F.col("arrival_time"), SLOT_SECONDS)
+    trips = trips.withColumns({"bucket": bucket, "batch_id": F.lit(RECOVERED_BATCH).cast("bigint")})
+    overwrite_partitions(trips, archive, ["bucket", "batch_id"])
+    # The schema is given, as an archive without trips has no file to take it from.
+    stored = spark.read.schema(trips.schema).parquet(archive)
+    return stored.where(F.col("batch_id") == RECOVERED_BATCH).select(*TRIP_COLUMNS)
+
+
+def feed_outages(spark: SparkSession, folder: str, threshold: int = 3600) -> DataFrame:
+    """Times of more than ``threshold`` seconds in which no message was published.
+
+    Two neighbouring messages so far apart never share a slot of that length, so
+    the first and last message of every slot are all that has to be compared.
+    """
+    use_utc(spark)
+    times = load_table(spark, folder, "feed_messages").select("publish_time").where("publish_time IS NOT NULL")
+    slots = times.groupBy(arrival_slot(F.col("publish_time"), threshold).alias("slot")).agg(
+        F.min("publish_time").alias("first"), F.max("publish_time").alias("last")
+    )
+    followed = with_previous(slots, [], utc_date(F.timestamp_seconds("slot")), ["slot"], ["last"])
+    micros = F.unix_micros("first") - F.unix_micros("previous.last")
+    return followed.where(micros > threshold * 1_000_000).select(
+        F.col("previous.last").alias("silent_from"),
+        F.col("first").alias("silent_until"),
+        F.floor(micros / 1_000_000).alias("silent_seconds"),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, used by the tests.
 
 _TRIP_COLUMNS_SQL = (
@@ -179,3 +221,26 @@ MESSAGE_PAYLOADS_SQL = "SELECT payload, timezone('UTC', publish_time) AS arrival
 DECODED_LINES_SQL = MESSAGE_TRIPS_SQL + "\nSELECT message_id, line, arrival_time FROM lines"
 DELIVERED_TRIPS_SQL = MESSAGE_TRIPS_SQL + f"""
 SELECT message_id, {_TRIP_COLUMNS_SQL}, CAST(epoch(arrival_time) AS BIGINT) // 600 * 600 AS bucket FROM trips"""
+# The rejected lines without commas in quoted parts and without quotes, parsed again;
+# file_path carries the original line.
+_REQUOTED_SQL = (
+    "lines AS (\n"
+    + MESSAGE_TRIPS_SQL
+    + """
+, cut AS (
+  SELECT message_id, arrival_time, line,
+         string_split(line, CASE WHEN contains(line, '""') THEN '""' ELSE '"' END) AS p
+  FROM classified WHERE outcome = 'field_count'
+)
+SELECT message_id, line AS file_path, NULL::BIGINT AS line_number, arrival_time,
+       replace(array_to_string(list_transform(p, lambda x, i:
+         CASE WHEN i % 2 = 0 AND i < len(p) THEN replace(x, ',', '') ELSE x END), ''), '"', '') AS line
+FROM cut)"""
+)
+RECOVER_REJECTED_TRIPS_SQL = with_ctes(_REQUOTED_SQL, PARSED_SQL) + """
+SELECT * REPLACE (CASE WHEN raw_line IS NOT NULL THEN file_path END AS raw_line) FROM trips"""
+FEED_OUTAGES_SQL = """
+WITH t AS (SELECT timezone('UTC', publish_time) AS silent_until FROM feed_messages),
+g AS (SELECT lag(silent_until) OVER (ORDER BY silent_until) AS silent_from, silent_until FROM t)
+SELECT silent_from, silent_until, (epoch_us(silent_until) - epoch_us(silent_from)) // 1000000 AS silent_seconds
+FROM g WHERE silent_until - silent_from > INTERVAL 3600 SECONDS"""

@@ -8,7 +8,7 @@ state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstream.operators.revisions import (
@@ -79,6 +79,29 @@ def merge_window_metrics(spark: SparkSession, folder: str, table: str | None = N
     return merged_view(merged.drop("window_day"))
 
 
+def publication_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per published batch and window, which of its three results the logs hold.
+
+    A window without its metrics or one of its rankings was left half published
+    by a crash, or none of its trips names a station.
+    """
+    use_utc(spark)
+    key = ["run_id", "batch_id", "window_start", "window_end"]
+    metrics = load_table(spark, folder, "metric_log").select(*key, F.lit("metrics").alias("part"), "published_at")
+    rankings = load_table(spark, folder, "ranking_log").select(*key, F.col("direction").alias("part"), "published_at")
+
+    def has(part: str) -> Column:
+        return F.coalesce(F.bool_or(F.col("part") == part), F.lit(False))
+
+    return metrics.unionByName(rankings).groupBy(*key).agg(
+        has("metrics").alias("has_metrics"),
+        has("from").alias("has_from"),
+        has("to").alias("has_to"),
+        F.min("published_at").alias("first_published_at"),
+        F.max("published_at").alias("last_published_at"),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, used by the tests.
 _METRIC_LOG_SQL = """
 WITH log AS (
@@ -123,3 +146,24 @@ WITH log AS (
 SELECT DISTINCT l.run_id, l.window_start, l.window_end, l.direction, l.rank, l.batch_id, l.station_name, l.trip_count
 FROM log l JOIN newest_time n USING (run_id, window_start, window_end, direction)
 WHERE l.batch_id = n.b AND l.published_at = n.p"""
+
+PUBLICATION_GAPS_SQL = """
+WITH windows AS (
+  SELECT run_id, batch_id, window_start, window_end FROM metric_log
+  UNION
+  SELECT run_id, batch_id, window_start, window_end FROM ranking_log
+), times AS (
+  SELECT run_id, batch_id, window_start, window_end, published_at FROM metric_log
+  UNION ALL
+  SELECT run_id, batch_id, window_start, window_end, published_at FROM ranking_log
+)
+SELECT w.run_id, w.batch_id, timezone('UTC', w.window_start) AS window_start, timezone('UTC', w.window_end) AS window_end,
+  (w.run_id, w.batch_id, w.window_start, w.window_end)
+    IN (SELECT (run_id, batch_id, window_start, window_end) FROM metric_log) AS has_metrics,
+  (w.run_id, w.batch_id, w.window_start, w.window_end)
+    IN (SELECT (run_id, batch_id, window_start, window_end) FROM ranking_log WHERE direction = 'from') AS has_from,
+  (w.run_id, w.batch_id, w.window_start, w.window_end)
+    IN (SELECT (run_id, batch_id, window_start, window_end) FROM ranking_log WHERE direction = 'to') AS has_to,
+  timezone('UTC', min(published_at)) AS first_published_at, timezone('UTC', max(published_at)) AS last_published_at
+FROM windows w JOIN times USING (run_id, batch_id, window_start, window_end)
+GROUP BY ALL"""

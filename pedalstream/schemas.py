@@ -61,6 +61,16 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+# Messages with the time at which a job received them, by its own clock.
+RECEIVED_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("publish_time", T.TimestampType()),
+        T.StructField("payload", T.BinaryType()),
+    ]
+)
+
 FEED_LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
@@ -89,6 +99,10 @@ METRIC_COLUMNS = [
 # Archive slot: trips are stored by the 10-minute slot of their arrival time.
 SLOT_SECONDS = 600
 
+# Batch id of trips recovered from rejected lines: above those of any stream,
+# so that where each trip counts once, a regular delivery comes first.
+RECOVERED_BATCH = 2**62
+
 # Original warehouse layout: table names and the column names of the metrics
 # row, as the published tables expect them.
 METRICS_TABLE = "bike_metrics"

@@ -6,6 +6,7 @@ from pedalstream.plans import archive_jobs as A
 from pedalstream.plans import feed_health as H
 from pedalstream.plans import feed_metrics as FM
 from pedalstream.plans import file_jobs as FJ
+from pedalstream.plans import fleet_jobs as FL
 from pedalstream.plans import log_jobs as L
 from tests.conftest import data_dir
 from tests.frames import diff, duck, duck_rows, spark_rows
@@ -29,6 +30,11 @@ JOBS = [
     (H.arrival_lag_by_day, H.ARRIVAL_LAG_BY_DAY_SQL),
     (H.station_name_variants, H.STATION_NAME_VARIANTS_SQL),
     (H.redelivered_messages, H.REDELIVERED_MESSAGES_SQL),
+    (H.recover_rejected_trips, H.RECOVER_REJECTED_TRIPS_SQL),
+    (H.feed_outages, H.FEED_OUTAGES_SQL),
+    (FL.bike_relocations, FL.BIKE_RELOCATIONS_SQL),
+    (FL.peak_bikes_in_use, FL.PEAK_BIKES_IN_USE_SQL),
+    (L.publication_gaps, L.PUBLICATION_GAPS_SQL),
     (A.overall_trip_metrics, A.OVERALL_TRIP_METRICS_SQL),
     (A.sliding_trip_metrics, A.SLIDING_TRIP_METRICS_SQL),
     (A.window_assignment, A.WINDOW_ASSIGNMENT_SQL),
