@@ -128,8 +128,12 @@ def window_metrics(
     values are ranked over value ranges in parallel; shorter windows are many
     and small, and each is ranked by one task.
     """
-    split = length >= SPLIT_WINDOW_SECONDS
-    return trip_metrics(windowed(trips, length, slide, time_col), ["window_start", "window_end"], split=split)
+    return window_group_metrics(windowed(trips, length, slide, time_col), length)
+
+
+def window_group_metrics(rows: DataFrame, length: int, by: tuple[str, ...] = ("window_start", "window_end")) -> DataFrame:
+    """:func:`window_metrics` of rows that already carry their windows of ``length`` seconds."""
+    return trip_metrics(rows, list(by), split=length >= SPLIT_WINDOW_SECONDS)
 
 
 def approx_window_metrics(
@@ -164,6 +168,7 @@ __all__ = [
     "approx_window_metrics",
     "rider_age",
     "trip_metrics",
+    "window_group_metrics",
     "window_metrics",
     "windowed",
     "with_rider_age",

@@ -199,7 +199,7 @@ def backfill(
         w = w.where(start_col < F.lit(hi))
     w = w.withColumn("window_day", utc_date(start_col)).persist()
     try:
-        metrics = M.trip_metrics(w, ["window_day", *WINDOW])
+        metrics = M.window_group_metrics(w, length, ("window_day", *WINDOW))
         overwrite_partitions(metrics, f"{root}/metrics", ["window_day"])
         top = R.top_stations_both(w, ["window_day", *WINDOW], k)
         overwrite_partitions(top, f"{root}/top_stations", ["window_day"])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from pedalstream.schemas import SLOT_SECONDS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -25,29 +28,29 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-# Up to this many slot folders are read by naming them in one glob.
-MAX_SLOT_GLOB = 20_000
+def slots_around(slots: Iterable[int], reach: int, slot_seconds: int = SLOT_SECONDS) -> list[int]:
+    """The given slots and all that lie within ``reach`` seconds of one, in order."""
+    found: list[int] = []
+    for slot in sorted(slots):
+        first = slot - reach
+        first -= first % slot_seconds
+        if found:
+            first = max(first, found[-1] + slot_seconds)
+        found.extend(range(first, slot + slot_seconds + reach, slot_seconds))
+    return found
 
 
-def read_slots(
-    spark: SparkSession, path: str, first_slot: int, last_slot: int, slot_seconds: int
-) -> DataFrame | None:
-    """Rows of a table partitioned by ``bucket`` (slot start, epoch seconds),
-    for the slots from ``first_slot`` to ``last_slot``.
+def read_slots(spark: SparkSession, path: str, slots: Iterable[int]) -> DataFrame | None:
+    """Rows of a table partitioned by ``bucket`` (slot start, epoch seconds), for the given slots.
 
-    The slot folders are named in one glob instead of listing the whole
-    table, whose folder count grows with its age; absent slots match nothing.
-    Past ``MAX_SLOT_GLOB`` slots the table is listed and pruned by filter.
+    The slot folders are named in one glob instead of listing the files of the
+    whole table, whose number grows with its age; absent slots match nothing.
     Returns None when none of the slots exists yet.
     """
-    slots = range(first_slot, last_slot + slot_seconds, slot_seconds)
-    if len(slots) <= MAX_SLOT_GLOB:
-        pattern = f"{path}/bucket={{{','.join(str(b) for b in slots)}}}"
-        try:
-            return spark.read.option("basePath", path).parquet(pattern)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-    bucket = F.col("bucket")
-    return spark.read.parquet(path).where((bucket >= F.lit(first_slot)) & (bucket <= F.lit(last_slot)))
+    pattern = f"{path}/bucket={{{','.join(str(slot) for slot in slots)}}}"
+    try:
+        return spark.read.option("basePath", path).parquet(pattern)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("feed_messages", "feed_lines", "trip_archive", "metric_log", "ranking_log")
+TABLES = ("feed_messages", "feed_lines", "trip_archive", "metric_log", "ranking_log", "received_messages")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from pedalstream.operators import metrics as M
 from pedalstream.operators.parsing import parse_trips
-from pedalstream.schemas import MESSAGE_SCHEMA
+from pedalstream.plans import stream_jobs
+from pedalstream.schemas import MESSAGE_SCHEMA, RECEIVED_SCHEMA
 from pedalstream.sources.messages import read_messages
 from pedalstream.streaming import jobs as J
+from pedalstream.streaming import report as report_module
 from pedalstream.streaming.report import WindowReport, current_metrics, current_rankings, read_archive, read_rejects
 
 BASE = dt.datetime(2019, 1, 1)
@@ -131,15 +133,50 @@ def test_watermarked_windows_are_final_when_written(spark, scratch):
     assert got == expected
 
 
-def test_processing_time_windows_group_by_receipt(spark):
-    from tests.conftest import data_dir
-    from pedalstream.plans import feed_health, stream_jobs
+def write_received(spark, folder, rows):
+    data = [(m, BASE + dt.timedelta(seconds=s), BASE, line.encode("utf-8")) for m, s, line in rows]
+    table = f"{folder}/received_messages.parquet"
+    spark.createDataFrame(data, RECEIVED_SCHEMA).coalesce(1).write.mode("append").parquet(table)
 
-    folder = data_dir("sf0.001")
-    got = stream_jobs.processing_time_windows(spark, folder, 3600, 3600).collect()
-    whole = M.trip_metrics(feed_health.parse_trips(spark, folder), []).first()
-    assert len(got) == 1
-    assert tuple(got[0])[2:] == tuple(whole)
+
+def test_closed_windows_are_published_once(spark, scratch):
+    """A run that is stopped, restarted and repeats a micro-batch publishes what a single run does."""
+    parts = [TRIPS[:2], TRIPS[2:4], TRIPS[4:]]
+    folders = dict(root=f"{scratch}/out", checkpoint=f"{scratch}/ck")
+    for rows in parts[:2]:
+        write_received(spark, f"{scratch}/in", rows)
+    part = stream_jobs.connector_window_report(spark, f"{scratch}/in", finish=False, **folders)
+    assert part.count() == 0
+    write_received(spark, f"{scratch}/in", parts[2])
+    stream_jobs.connector_window_report(spark, f"{scratch}/in", finish=False, **folders)
+    commits = f"{scratch}/ck/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    resumed = stream_jobs.connector_window_report(spark, f"{scratch}/in", **folders)
+    whole = stream_jobs.connector_window_report(spark, f"{scratch}/in")
+    assert sorted(map(str, resumed.collect())) == sorted(map(str, whole.collect()))
+    metrics = resumed.where("table_name = 'bike_metrics'").orderBy("timestamp").collect()
+    assert [r.timestamp for r in metrics] == [BASE + dt.timedelta(seconds=s) for s in (10, 20, 40)]
+    assert [float(r.maxTripDuration) for r in metrics] == [1783.99, 60.01, 500.0]
+
+
+def test_a_batch_reads_only_the_slots_it_touches(spark, scratch, monkeypatch):
+    """A current and a 60 days old line in one batch read two places of the archive."""
+    landing, day = f"{scratch}/landing", 86_400
+    months = [(i, i * day, f"{i},{T},9,{i}.0,1,A,2,X,Subscriber,Male,1989") for i in range(1, 61)]
+    write_messages(spark, landing, months, "a")
+    write_messages(spark, landing, [(m + 100, s + 1, line) for m, s, line in (months[0], months[-1])], "b")
+    read = []
+    named = report_module.read_slots
+    monkeypatch.setattr(report_module, "read_slots", lambda *args: read.append(args[2]) or named(*args))
+    report = WindowReport(root=f"{scratch}/out", lineage=["message_id"])
+    J.run_window_report(stream(spark, landing), report, f"{scratch}/ck", available_now=True)
+    start = int(BASE.replace(tzinfo=dt.timezone.utc).timestamp())
+    around = [start + d * day + o for d in (1, 60) for o in (-600, 0, 600)]
+    assert len(read) == 1 and set(read[0]) <= set(around)
+    assert sorted(current_metrics(spark, report.root).collect()) == batch_expected(spark, landing, 10, 10)
 
 
 def test_landing_files_stream_equals_batch(spark, scratch):
