@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalstream.schemas import SLOT_SECONDS
@@ -32,6 +32,25 @@ def window_struct(time_col: Column, length: int, slide: int) -> Column:
     return F.window(time_col, f"{length} seconds", f"{slide} seconds")
 
 
+def spread_counts(counts: DataFrame, length: int, slide: int, count_col: str) -> DataFrame:
+    """Counts per slide, summed over every window of ``length`` seconds.
+
+    ``counts`` has one row per ``window_start``/``window_end`` (of one slide) and
+    further keys.  Each slide lies in ``length // slide`` windows, so only counts
+    are copied, never the rows behind them.
+    """
+    if length == slide:
+        return counts
+    keys = [c for c in counts.columns if c not in ("window_start", "window_end", count_col)]
+    window = window_struct(F.col("window_start"), length, slide).alias("_w")
+    return (
+        counts.select(window, *keys, count_col)
+        .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *keys, count_col)
+        .groupBy("window_start", "window_end", *keys)
+        .agg(F.sum(count_col).alias(count_col))
+    )
+
+
 def arrival_slot(time_col: Column, slot_seconds: int = SLOT_SECONDS) -> Column:
     """Start of the fixed slot holding an instant, in epoch seconds."""
     secs = F.unix_seconds(time_col)

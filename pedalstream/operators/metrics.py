@@ -13,14 +13,18 @@ histogram as the medians.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalstream.functions.convert import truncate_2, truncated_mean, utc_year
-from pedalstream.functions.windows import window_struct
+from pedalstream.functions.windows import spread_counts, window_struct
 from pedalstream.operators import quantiles as Q
 from pedalstream.schemas import DURATION_TYPE, METRIC_COLUMNS
 
+WINDOW = ["window_start", "window_end"]
+
 _KIND = "_kind"
 _DURATION, _AGE = 0, 1
 
@@ -46,13 +50,8 @@ def windowed(trips: DataFrame, length: int, slide: int, time_col: str = "arrival
     ).drop("_w")
 
 
-def metric_histogram(trips: DataFrame, by: list[str], split: bool = False) -> DataFrame:
-    """Running counts per (group, kind) over durations and ages together.
-
-    With ``split`` (always without grouping) a group's values are ranked over
-    value ranges in parallel; use it where groups are few and large (days,
-    rider types), not for short windows, where it only adds shuffles.
-    """
+def metric_histogram(trips: DataFrame, by: list[str]) -> DataFrame:
+    """How often each duration and each age occurs per group."""
     kinds = F.explode(
         F.array(
             F.struct(F.lit(_DURATION).alias("k"), F.col("trip_duration").cast(DURATION_TYPE).alias("v")),
@@ -65,7 +64,16 @@ def metric_histogram(trips: DataFrame, by: list[str], split: bool = False) -> Da
     values = trips.select(*by, kinds.alias("_kv")).select(
         *by, F.col("_kv.k").alias(_KIND), F.col("_kv.v").alias("_v")
     )
-    hist = Q.value_histogram(values, by + [_KIND], F.col("_v"))
+    return Q.value_histogram(values, by + [_KIND], F.col("_v"))
+
+
+def ranked_histogram(hist: DataFrame, by: list[str], split: bool = False) -> DataFrame:
+    """Running counts per (group, kind) over durations and ages together.
+
+    With ``split`` (always without grouping) a group's values are ranked over
+    value ranges in parallel; use it where groups are few and large (days,
+    rider types), not for short windows, where it only adds shuffles.
+    """
     if split or not by:
         return Q.split_running_counts(hist, by + [_KIND])
     # Cluster the (much smaller) histogram by group once: the running counts
@@ -78,9 +86,14 @@ def trip_metrics(trips: DataFrame, by: list[str], with_count: bool = False, spli
 
     ``trips`` needs ``trip_duration``, ``start_time`` and ``birth_year``.
     ``split`` spreads each group's ranking over value ranges, for few, large
-    groups (see :func:`metric_histogram`).
+    groups (see :func:`ranked_histogram`).
     """
-    ranked = metric_histogram(trips, by, split)
+    return histogram_metrics(metric_histogram(trips, by), by, with_count, split)
+
+
+def histogram_metrics(hist: DataFrame, by: list[str], with_count: bool = False, split: bool = False) -> DataFrame:
+    """:func:`trip_metrics` of trips already counted by :func:`metric_histogram`."""
+    ranked = ranked_histogram(hist, by, split)
     v = F.col(Q._V)
     per_kind = ranked.groupBy(*by, _KIND).agg(
         F.max(Q._N).alias("n"),
@@ -128,12 +141,19 @@ def window_metrics(
     values are ranked over value ranges in parallel; shorter windows are many
     and small, and each is ranked by one task.
     """
-    return window_group_metrics(windowed(trips, length, slide, time_col), length)
+    return slide_metrics(windowed(trips, slide, slide, time_col), length, slide)
 
 
-def window_group_metrics(rows: DataFrame, length: int, by: tuple[str, ...] = ("window_start", "window_end")) -> DataFrame:
-    """:func:`window_metrics` of rows that already carry their windows of ``length`` seconds."""
-    return trip_metrics(rows, list(by), split=length >= SPLIT_WINDOW_SECONDS)
+def slide_metrics(
+    rows: DataFrame, length: int, slide: int, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """:func:`window_metrics` of rows that carry the slide they lie in (``windowed(trips, slide, slide)``).
+
+    Values are counted per slide and the counts added up per window.  ``keep``
+    picks the windows wanted, by their bounds.
+    """
+    hist = spread_counts(metric_histogram(rows, WINDOW), length, slide, Q._C)
+    return histogram_metrics(keep(hist) if keep else hist, WINDOW, split=length >= SPLIT_WINDOW_SECONDS)
 
 
 def approx_window_metrics(
@@ -167,8 +187,8 @@ __all__ = [
     "METRIC_COLUMNS",
     "approx_window_metrics",
     "rider_age",
+    "slide_metrics",
     "trip_metrics",
-    "window_group_metrics",
     "window_metrics",
     "windowed",
     "with_rider_age",

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalstream.functions.windows import spread_counts
+
 DIRECTION_COLUMNS = {"from": "from_station_name", "to": "to_station_name"}
 
 
@@ -73,3 +77,16 @@ def top_stations_both(trips: DataFrame, by: list[str], k: int = 10) -> DataFrame
     """Top k origin and destination stations per group from one scan, with ``direction``."""
     counts = station_counts(trips, by)
     return top_k(counts, by + ["direction"], ["station_name"], k)
+
+
+def slide_top_stations(
+    rows: DataFrame, length: int, slide: int, k: int = 10, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """:func:`top_stations_both` per window, of rows that carry the slide they lie in.
+
+    Stations are counted per slide and the counts added up per window.  ``keep``
+    picks the windows wanted, by their bounds.
+    """
+    window = ["window_start", "window_end"]
+    counts = spread_counts(station_counts(rows, window), length, slide, "trip_count")
+    return top_k(keep(counts) if keep else counts, window + ["direction"], ["station_name"], k)

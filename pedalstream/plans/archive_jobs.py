@@ -27,7 +27,7 @@ from pedalstream.plans.common import (
     window_metrics_sql,
     windows_sql,
 )
-from pedalstream.schemas import SLOT_SECONDS, TRIP_COLUMNS
+from pedalstream.schemas import MEASURED, SLOT_SECONDS, TRIP_COLUMNS
 from pedalstream.settings import new_run_dir
 from pedalstream.sinks.files import overwrite_partitions
 
@@ -192,19 +192,23 @@ def backfill(
         if hi is not None:
             cond = cond & (F.col("arrival_time") < F.lit(hi + _dt.timedelta(seconds=length)))
         rows = rows.where(cond)
-    w = M.windowed(rows, length, slide)
-    if since is not None:
-        w = w.where(start_col >= F.lit(lo))
-    if until is not None:
-        w = w.where(start_col < F.lit(hi))
-    w = w.withColumn("window_day", utc_date(start_col)).persist()
+
+    def wanted(counts: DataFrame) -> DataFrame:
+        if since is not None:
+            counts = counts.where(start_col >= F.lit(lo))
+        if until is not None:
+            counts = counts.where(start_col < F.lit(hi))
+        return counts
+
+    day = utc_date(start_col).alias("window_day")
+    slides = M.windowed(rows, slide, slide).select(*WINDOW, *MEASURED).persist()
     try:
-        metrics = M.window_group_metrics(w, length, ("window_day", *WINDOW))
-        overwrite_partitions(metrics, f"{root}/metrics", ["window_day"])
-        top = R.top_stations_both(w, ["window_day", *WINDOW], k)
-        overwrite_partitions(top, f"{root}/top_stations", ["window_day"])
+        metrics = M.slide_metrics(slides, length, slide, wanted)
+        overwrite_partitions(metrics.select("*", day), f"{root}/metrics", ["window_day"])
+        top = R.slide_top_stations(slides, length, slide, k, wanted)
+        overwrite_partitions(top.select("*", day), f"{root}/top_stations", ["window_day"])
     finally:
-        w.unpersist()
+        slides.unpersist()
 
 
 def backfill_window_report(spark: SparkSession, folder: str, length: int = 10, slide: int = 10, root: str | None = None) -> DataFrame:

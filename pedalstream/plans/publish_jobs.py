@@ -5,8 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pedalstream.operators.metrics import windowed
+from pedalstream.operators.ranking import slide_top_stations
 from pedalstream.plans import feed_metrics
+from pedalstream.plans.common import feed_trips
 from pedalstream.schemas import METRICS_TABLE, TOP_FROM_TABLE, TOP_TO_TABLE
 from pedalstream.settings import new_run_dir, utc_now_seconds
 from pedalstream.sinks import warehouse as W
@@ -36,11 +40,14 @@ def conform_top_stations(spark: SparkSession, folder: str, dataset: str | None =
     """
     dataset = dataset or _dataset(spark, "warehouse")
     at = utc_now_seconds()
-    for direction, name, fn in (
-        ("from", TOP_FROM_TABLE, feed_metrics.top_origin_stations),
-        ("to", TOP_TO_TABLE, feed_metrics.top_destination_stations),
-    ):
-        table = f"`{dataset}`.{name}"
-        W.ensure_table(spark, table, W.REFERENCE_TOP_SCHEMA)
-        W.append_table(W.conform_stations(W.stamp_results(fn(spark, folder), at)), table)
+    trips = windowed(feed_trips(spark, folder), 10, 10)
+    top = slide_top_stations(trips, 10, 10).persist()
+    try:
+        for direction, name in (("from", TOP_FROM_TABLE), ("to", TOP_TO_TABLE)):
+            table = f"`{dataset}`.{name}"
+            W.ensure_table(spark, table, W.REFERENCE_TOP_SCHEMA)
+            names = top.where(F.col("direction") == direction)
+            W.append_table(W.conform_stations(W.stamp_results(names, at)), table)
+    finally:
+        top.unpersist()
     return spark.table(f"`{dataset}`.{TOP_FROM_TABLE}")

@@ -152,3 +152,12 @@ def test_whole_table_quantiles_split_over_ranges(spark):
     a = sorted(running_counts(hist, ["k"]).collect())
     b = sorted(split_running_counts(hist, ["k"], parts=7).select(*a[0].__fields__).collect())
     assert a == b
+
+
+def test_sliding_windows_count_before_copying(spark, trips):
+    """Window metrics and rankings equal those of rows copied into each window."""
+    slides = M.windowed(trips, 10, 10)
+    copied = M.windowed(trips, 30, 10)
+    window = ["window_start", "window_end"]
+    assert sorted(M.slide_metrics(slides, 30, 10).collect()) == sorted(M.trip_metrics(copied, window).collect())
+    assert sorted(R.slide_top_stations(slides, 30, 10).collect()) == sorted(R.top_stations_both(copied, window).collect())

@@ -50,3 +50,33 @@ def test_stream_report_publishes_original_layout(spark, scratch):
     assert published.select("timestamp").distinct().count() == 1
     names = {r.country for r in spark.table("stream_layout.top_rent_to_addresses").collect()}
     assert names and None not in names
+
+
+def test_republished_batch_replaces_its_rows(spark, scratch):
+    W.create_dataset(spark, "replayed", f"{scratch}/wh3")
+    metrics = spark.createDataFrame(
+        [(Decimal("3.00"), Decimal("1.00"), Decimal("2.00"), 2.0, 30.0)],
+        "max_trip_duration decimal(18,2), min_trip_duration decimal(18,2), avg_trip_duration decimal(18,2), "
+        "median_trip_duration double, median_rider_age double",
+    )
+    top = spark.createDataFrame([("from", "Oak St"), ("to", "Elm Ave"), ("to", "Oak St")], "direction string, station_name string")
+    first, again = dt.datetime(2019, 1, 1, 0, 0, 10), dt.datetime(2019, 1, 1, 0, 5)
+    for run, batch, at in (("a", 0, first), ("a", 1, first), ("a", 1, again), ("b", 1, first)):
+        W.warehouse_publisher(spark, "replayed", run)(metrics, top, at, batch)
+    rows = spark.table("replayed.bike_metrics").collect()
+    assert sorted(r.timestamp for r in rows) == [first, first, again]
+    assert spark.table("replayed.top_rent_to_addresses").columns == ["country", "timestamp"]
+    assert sorted(r.country for r in spark.table("replayed.top_rent_to_addresses").collect()) == ["Elm Ave"] * 3 + ["Oak St"] * 3
+
+
+def test_top_stations_in_original_layout(spark, scratch):
+    from tests.conftest import data_dir
+    from pedalstream.plans import feed_metrics, publish_jobs
+
+    folder = data_dir("sf0.001")
+    W.create_dataset(spark, "top_layout", f"{scratch}/wh4")
+    published = publish_jobs.conform_top_stations(spark, folder, "top_layout")
+    assert published.columns == ["country", "timestamp"]
+    for table, job in (("from", feed_metrics.top_origin_stations), ("to", feed_metrics.top_destination_stations)):
+        names = sorted(r.country for r in spark.table(f"top_layout.top_rent_{table}_addresses").collect())
+        assert names == sorted(r.station_name for r in job(spark, folder).collect())
