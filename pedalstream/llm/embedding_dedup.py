@@ -9,6 +9,7 @@ are compared by cosine in double precision.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -46,8 +47,17 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def nearest_pivots(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int) -> DataFrame:
-    """Add the ``nearest`` pivots of each vector, as ascending numbers, and its posting ``keys``.
+def described_by(pivots: int) -> int:
+    """How many of its nearest pivots describe a vector: 6 up to 64 pivots, 7 up to 256, 8 up to 1,024.
+
+    The more pivots there are, the closer they stand and the more of the nearest
+    ones differ between two similar vectors, so more of them are looked at.
+    """
+    return max(6, math.ceil(3 + math.log2(max(1, pivots)) / 2))
+
+
+def nearest_pivots(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """Add the nearest pivots of each vector, as ascending numbers, and its posting ``keys``.
 
     A key is made of the label and three pivots, or as many as there are.
     """
@@ -62,7 +72,7 @@ def nearest_pivots(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: i
                 rows = np.flatnonzero(sizes == size)
                 matrix = lists.take(pa.array(rows)).flatten().to_numpy().reshape(-1, size)
                 points = shared.value.get(size, np.empty((0, size)))
-                order = np.argsort(-(unit(matrix) @ points.T), axis=1, kind="stable")[:, :nearest]
+                order = np.argsort(-(unit(matrix) @ points.T), axis=1, kind="stable")[:, : described_by(len(points))]
                 order = np.sort(order, axis=1).astype(np.int64)
                 width = min(SHARED, order.shape[1])
                 sets = list(combinations(range(order.shape[1]), width))
@@ -123,7 +133,7 @@ def compare(batches, least: float):
 
 
 def link_vectors(
-    vectors: DataFrame, least: float = 0.93, density: float = 6.0, nearest: int = 6, sample: int = 4096, block: int = 1024
+    vectors: DataFrame, least: float = 0.93, density: float = 6.0, sample: int = 4096, block: int = 1024
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of (``vec_id``, ``embedding``, ``label``).
 
@@ -134,8 +144,8 @@ def link_vectors(
     vector of zeros link with nothing.  Equal vectors are compared once, for all
     their rows.  Pivots are fitted on ``sample`` vectors; all vectors are indexed.
     There are ``density`` times the cube root of the vectors' number of pivots, as
-    many as a key can name at most, so that lists of three keep their length as the
-    table grows.
+    many as a key can name at most, so that lists of three stay short as the table
+    grows.
     """
     spark = vectors.sparkSession
     vector = F.col("embedding").cast("array<double>")
@@ -157,7 +167,7 @@ def link_vectors(
     pivots = min(1 << PIVOT_BITS, 1 + round(density * distinct.count() ** (1 / 3)))
     points = {size: choose_pivots(unit(np.stack(some)), pivots) for size, some in by_size.items()}
 
-    index = written(nearest_pivots(kept, points, nearest), "pivot-index")
+    index = written(nearest_pivots(kept, points), "pivot-index")
     postings = index.select("id", F.explode("keys").alias("key"))
     compared = (
         block_pairs(postings, block)

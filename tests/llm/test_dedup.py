@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from pedalstream.llm.components import connected_components
 from pedalstream.llm.embedding_dedup import link_vectors
@@ -103,3 +104,17 @@ def test_vectors_match_all_pairs(spark):
     assert got[1000].component_id == 0 and not got[1000].kept
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _, _ in [*odd, rows[-1]])
     assert link_vectors(frame.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("pivots", [600, 1024])
+def test_links_at_the_threshold_are_found_with_many_pivots(spark, pivots):
+    draw, pairs = np.random.default_rng(1), 1500
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    first = unit(draw.normal(size=(pairs, 64)))
+    aside = draw.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    second = 0.9301 * first + math.sqrt(1 - 0.9301**2) * aside
+    rows = [(i, vector, 0) for i, vector in enumerate(np.vstack([first, second]).tolist())]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = link_vectors(frame, density=pivots / len(rows) ** (1 / 3)).where("n_links > 0").count()
+    assert got >= 0.97 * len(rows)
