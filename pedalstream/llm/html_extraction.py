@@ -3,10 +3,11 @@
 The standard library's streaming parser reports a page's tags and characters;
 they are gathered into blocks, the "lines" of the page.  Blocks with much text
 per tag mark content: the ratio is smoothed along the page with a Gaussian and
-split in two by the threshold that separates the blocks best.  The smallest
-element around the text so selected (an ``article`` or ``main`` if one is there)
-is the region of the article; everything in it belongs to the result except
-menus, forms, adverts, comments and the like.
+split in two by the threshold that separates the blocks best.  The region of the
+article is the ``article`` or ``main`` element around the text so selected or, if
+there is none, the smallest element around all of it, all headings and all text
+outside links.  Everything in the region belongs to the result except menus,
+forms, adverts, comments and the like.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +40,7 @@ INLINE = frozenset(
 )
 # Elements that can hold an article or page furniture.
 HOLDERS = frozenset("html body main article section div header td ul ol dl table center".split()) | NEVER
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in a class, id or role that name page furniture.
 FURNITURE = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -48,31 +51,47 @@ FURNITURE = frozenset(
 NAME = re.compile(r"[a-z]+")
 
 
+class Block(NamedTuple):
+    """``holders`` are the numbers of the elements around the text; ``prose`` marks headings and text outside links."""
+
+    text: str
+    tags: int
+    holders: tuple[int, ...]
+    prose: bool
+
+
 class PageBlocks(HTMLParser):
-    """Collects a page's blocks as (text, tags, holders, furniture)."""
+    """Collects a page's blocks outside its furniture."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.blocks: list[Block] = []
         self.articles: set[int] = set()
         self._open: list[tuple[str, int, bool]] = []
         self._parts: list[str] = []
         self._tags = 0
         self._holders = 0
+        self._in_heading = False
+        self._in_link = False
+        self._unlinked = False
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            furniture = any(out for _, _, out in self._open)
-            self.blocks.append((text, self._tags, tuple(number for _, number, _ in self._open), furniture))
+            if not any(out for _, _, out in self._open):
+                prose = self._in_heading or self._unlinked
+                self.blocks.append(Block(text, self._tags, tuple(number for _, number, _ in self._open), prose))
             self._tags = 0
         self._parts.clear()
+        self._unlinked = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._parts.append(" ")
         elif tag not in INLINE:
             self._end_block()
+            self._in_heading = tag in HEADINGS
+        self._in_link = tag == "a" or self._in_link and tag in INLINE
         self._tags += 1
         if tag not in HOLDERS:
             return
@@ -97,6 +116,8 @@ class PageBlocks(HTMLParser):
         self._tags += 1
         if tag not in INLINE:
             self._end_block()
+            self._in_heading = False
+        self._in_link = self._in_link and tag != "a"
         if tag in HOLDERS:
             for depth in range(len(self._open) - 1, -1, -1):
                 if self._open[depth][0] == tag:
@@ -105,6 +126,7 @@ class PageBlocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self._parts.append(data)
+        self._unlinked = self._unlinked or not self._in_link and any(map(str.isalnum, data))
 
     def close(self) -> None:
         super().close()
@@ -142,21 +164,24 @@ def main_text(html: str | None) -> str:
     page = PageBlocks()
     page.feed(html)
     page.close()
-    blocks = [block for block in page.blocks if not block[3]]
+    blocks = page.blocks
     if not blocks:
         return ""
-    ratio = smoothed([math.log1p(len(text) / max(1, tags)) for text, tags, _, _ in blocks])
+    ratio = smoothed([math.log1p(len(block.text) / max(1, block.tags)) for block in blocks])
     cut = best_threshold(ratio)
     held: Counter[int] = Counter()
     total = 0
-    for (text, _, holders, _), value in zip(blocks, ratio):
+    around = None
+    for block, value in zip(blocks, ratio):
         if value >= cut:
-            total += len(text)
-            held.update(dict.fromkeys(holders, len(text)))
+            total += len(block.text)
+            held.update(dict.fromkeys(block.holders, len(block.text)))
+        if value >= cut or block.prose:
+            around = set(block.holders) if around is None else around.intersection(block.holders)
     # Holders are numbered in page order, so the last one is the innermost.
-    around = [number for number, chars in held.items() if chars >= 0.8 * total]
-    region = max(page.articles.intersection(around) or around, default=None)
-    return "\n".join(text for text, _, holders, _ in blocks if region is None or region in holders)
+    articles = [number for number in page.articles if held[number] >= 0.8 * total]
+    region = max(articles or around, default=None)
+    return "\n".join(block.text for block in blocks if region is None or region in block.holders)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

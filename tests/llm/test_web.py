@@ -36,6 +36,22 @@ def test_main_text():
     assert main_text("<article>" + "<p>word</p>" * 50_000) == "\n".join(["word"] * 50_000)
 
 
+LONG = "This paragraph has enough words to be taken for the text of an article at first sight."
+
+
+def test_pages_without_article_element_keep_all_their_text():
+    menu = "<div><a href=/>Home</a><a href=/a>About</a></div>"
+    lead = f"<h1>Title</h1><p>Lead.</p><div class=body>{f'<p>{LONG}</p>' * 9}</div>"
+    assert main_text(f"<body>{menu}<div id=content>{lead}</div>") == "\n".join(["Title", "Lead."] + [LONG] * 9)
+    for row in (f"<ul>{f'<li>{LONG}' * 9}</ul>", f"<table>{f'<tr><td>{LONG}' * 9}</table>"):
+        page = f"<body>{menu}<div><section><h2>Title</h2><p>{LONG}</p></section>{row}<section><p>End.</p></section></div>"
+        assert main_text(page) == "\n".join(["Title"] + [LONG] * 10 + ["End."])
+    parts = f"<div><div>Lead.</div><div><div>{LONG}</div><div>{LONG}</div></div></div>"
+    assert main_text(f"<body>{menu}{parts}") == "\n".join(["Lead.", LONG, LONG])
+    short = f"<div><section>{f'<p>{LONG}</p>' * 5}</section><section>{'<p>So it is.</p>' * 40}</section></div>"
+    assert main_text(f"<body>{menu}{short}") == "\n".join([LONG] * 5 + ["So it is."] * 40)
+
+
 def test_extraction_keeps_rows_and_columns(spark):
     rows = [(1, PAGE, "x"), (1, PAGE, "x"), (None, None, None)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string"))
