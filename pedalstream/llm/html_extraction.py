@@ -40,6 +40,8 @@ INLINE = frozenset(
 )
 # Elements that can hold an article or page furniture.
 HOLDERS = frozenset("html body main article section div header td ul ol dl table center".split()) | NEVER
+# Elements that leave an open head open; any other one, or text, starts the body.
+HEAD = frozenset("html head title script style noscript template base basefont bgsound link meta".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in a class, id or role that name page furniture.
 FURNITURE = frozenset(
@@ -61,12 +63,13 @@ class Block(NamedTuple):
 
 
 class PageBlocks(HTMLParser):
-    """Collects a page's blocks outside its furniture."""
+    """Collects a page's blocks outside its furniture; those in forms are among them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.articles: set[int] = set()
+        self.forms: set[int] = set()
         self._open: list[tuple[str, int, bool]] = []
         self._parts: list[str] = []
         self._tags = 0
@@ -85,7 +88,16 @@ class PageBlocks(HTMLParser):
         self._parts.clear()
         self._unlinked = False
 
+    def _end_head(self) -> None:
+        for depth, (name, _, _) in enumerate(self._open):
+            if name == "head":
+                self._end_block()
+                del self._open[depth:]
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in HEAD and self._open and self._open[-1][0] == "head":
+            self._end_head()
         if tag == "br":
             self._parts.append(" ")
         elif tag not in INLINE:
@@ -96,7 +108,7 @@ class PageBlocks(HTMLParser):
         if tag not in HOLDERS:
             return
         inside = any(name in ("article", "main") for name, _, _ in self._open)
-        out = tag in NEVER or tag == "header" and not inside
+        out = tag in NEVER and tag != "form" or tag == "header" and not inside
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
                 out = out or not FURNITURE.isdisjoint(NAME.findall(value.lower()))
@@ -106,6 +118,8 @@ class PageBlocks(HTMLParser):
         self._open.append((tag, self._holders, out))
         if tag in ("article", "main"):
             self.articles.add(self._holders)
+        elif tag == "form":
+            self.forms.add(self._holders)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -125,6 +139,8 @@ class PageBlocks(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self._open and self._open[-1][0] == "head" and data.strip():
+            self._end_head()
         self._parts.append(data)
         self._unlinked = self._unlinked or not self._in_link and any(map(str.isalnum, data))
 
@@ -157,6 +173,19 @@ def best_threshold(values: list[float]) -> float:
     return cut
 
 
+def without_forms(page: PageBlocks) -> list[Block]:
+    """The blocks outside forms; a form around most of the article's text, or the page's, is no form but a wrapper."""
+    if not page.forms:
+        return page.blocks
+    main = [block for block in page.blocks if not page.articles.isdisjoint(block.holders)] or page.blocks
+    held: Counter[int] = Counter()
+    for block in main:
+        held.update(dict.fromkeys(page.forms.intersection(block.holders), len(block.text)))
+    total = sum(len(block.text) for block in main)
+    forms = {form for form in page.forms if 2 * held[form] <= total}
+    return [block for block in page.blocks if forms.isdisjoint(block.holders)]
+
+
 def main_text(html: str | None) -> str:
     """The page's article, one line per block; empty if there is none."""
     if not html:
@@ -164,7 +193,7 @@ def main_text(html: str | None) -> str:
     page = PageBlocks()
     page.feed(html)
     page.close()
-    blocks = page.blocks
+    blocks = without_forms(page)
     if not blocks:
         return ""
     ratio = smoothed([math.log1p(len(block.text) / max(1, block.tags)) for block in blocks])

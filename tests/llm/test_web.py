@@ -52,6 +52,15 @@ def test_pages_without_article_element_keep_all_their_text():
     assert main_text(f"<body>{menu}{short}") == "\n".join([LONG] * 5 + ["So it is."] * 40)
 
 
+def test_open_heads_and_forms_around_the_page_lose_no_text():
+    for start in ("<body>", "<p>", "<div>", ""):
+        assert main_text(f"<html><head><meta charset=utf-8><title>T</title>{start}{LONG}") == LONG
+    search = "<form><label>Find</label><input></form>"
+    for inside in (f"<p>{LONG}</p>", f"<article><p>{LONG}</p></article>"):
+        assert main_text(f"<body><form id=aspnetForm><nav>Menu</nav>{inside}</form>") == LONG
+        assert main_text(f"<body>{search}<div>{inside}</div>{search}") == LONG
+
+
 def test_extraction_keeps_rows_and_columns(spark):
     rows = [(1, PAGE, "x"), (1, PAGE, "x"), (None, None, None)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string"))
