@@ -47,15 +47,20 @@ def letter_ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def learn_profiles(texts: DataFrame, rows: int = 4_000, id_col: str = "doc_id", lang_col: str = "lang") -> Profiles:
-    """N-gram profiles of the languages named in ``lang_col``.
+    """N-gram profiles of all languages named in ``lang_col``.
 
-    Learned from whole texts of at most ``rows`` rows, those with the smallest
-    hash of their id.  Rows without a language or text teach nothing.
+    A language is learned from the whole texts of about ``rows`` of its rows, or of
+    all if it has no more: those with a small hash, one at least.  Rows without a
+    language or text teach nothing.
     """
     lang = F.lower(F.trim(F.col(lang_col)))
-    named = texts.select(F.col(id_col).alias("id"), lang.alias("lang"), F.col("text"))
-    known = F.col("lang").isNotNull() & (F.col("lang") != "")
-    sample = named.where(known).select("id", "lang").orderBy(F.xxhash64("id"), "id", "lang").limit(rows)
+    marks = 1 << 30
+    mark = F.pmod(F.xxhash64(id_col, "text"), F.lit(marks))
+    named = texts.select(lang.alias("lang"), "text", mark.alias("mark")).where("lang != '' AND text != ''")
+    # One row per language, so it may go to every executor.
+    spread = named.groupBy("lang").agg(F.count("*").alias("found"), F.min("mark").alias("first"))
+    drawn = (F.col("mark") * F.col("found") < rows * marks) | (F.col("mark") == F.col("first"))
+    chosen = named.join(F.broadcast(spread), "lang").where(drawn).select("lang", "text")
 
     def run(batches):
         for batch in slices(batches, "text", 1 << 20):
@@ -70,8 +75,6 @@ def learn_profiles(texts: DataFrame, rows: int = 4_000, id_col: str = "doc_id",
                 columns = [pa.array([name] * len(some), pa.string()), pa.array(some, pa.int32()), pa.array(counts[some], pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "bucket", "n"])
 
-    # The sample is small by construction, so it may go to every executor.
-    chosen = named.join(F.broadcast(sample.dropDuplicates(["id", "lang"])), ["id", "lang"]).select("lang", "text")
     counts = chosen.mapInArrow(run, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     names = np.asarray(counts["lang"].to_pylist(), dtype=object)
     languages = sorted(set(names))

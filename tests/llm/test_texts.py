@@ -36,6 +36,16 @@ def test_rule_measures(spark):
     assert quality_rules.ablation(ledger.where("false")).count() == 0
 
 
+def test_rare_languages_are_learned_too(spark, prose):
+    known = [(i, prose(i, 30), "aa") for i in range(600)] + [(600 + i, prose(i, 30, "xu qi zö"), "bb") for i in range(2)]
+    frame = spark.createDataFrame(known, "doc_id long, text string, lang string")
+    profiles = language_id.learn_profiles(frame, rows=20)
+    assert profiles.languages == ["aa", "bb", "und"]
+    texts = frame.selectExpr("doc_id", "text", "string(null) declared", "string(null) host", "string(null) suffix")
+    got = language_id.identify_languages(texts, profiles).collect()
+    assert all(r.accepted and r.language == ("aa" if r.doc_id < 600 else "bb") for r in got)
+
+
 def test_languages_from_all_evidence(spark, prose):
     tongues = {"aa": "ka lo mi re", "bb": "sta gru fle ost", "cc": "ijo uza ewi oqo"}
     known = [(i, prose(i, 80, tongues[lang]), lang) for i, lang in enumerate(list(tongues) * 20)]
