@@ -7,6 +7,8 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from pedalstream.llm import (
     embedding_dedup,
     html_extraction,
     language_id,
+    merkle_manifest,
     mixing,
     packing,
     quality_rules,
@@ -101,3 +104,24 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
     texts = documents.select("doc_id", "text", F.col("source").alias("host"))
     everything = texts.unionByName(pages, allowMissingColumns=True)
     return language_id.identify_languages(everything, language_id.learn_profiles(documents))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, one tree per language, and a check that finds altered texts.
+
+    In every third document, by a checksum of its id, the capitals A-Z are made
+    small before its proof is checked, so the proof must fail if there are any.
+    """
+    whole = ["doc_id", "source", "lang", "n_chars"]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, merkle_manifest.row_digest(*whole, small))
+    leaf = merkle_manifest.row_digest(*whole, "text")
+    proofs = merkle_manifest.manifest(load_table(spark, folder, "documents"), leaf, "lang", "doc_id", keep={"altered": altered})
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle_manifest.witness_digest().alias("proof_sha256"),
+        merkle_manifest.folded(F.coalesce("altered", "leaf")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
