@@ -21,6 +21,7 @@ from pedalstream.llm import (
     packing,
     quality_rules,
     subword_quality,
+    token_alignment,
     toxicity,
     warc,
     weighted_minhash,
@@ -125,3 +126,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         merkle_manifest.witness_digest().alias("proof_sha256"),
         merkle_manifest.folded(F.coalesce("altered", "leaf")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how usual the links between their ids are."""
+    return token_alignment.align_tokenizers(load_table(spark, folder, "documents"))
