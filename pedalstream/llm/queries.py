@@ -16,6 +16,7 @@ from pedalstream.llm import (
     embedding_dedup,
     html_extraction,
     language_id,
+    language_model,
     merkle_manifest,
     mixing,
     packing,
@@ -131,3 +132,10 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How a byte-level and a piece tokenizer cut every document, and how usual the links between their ids are."""
     return token_alignment.align_tokenizers(load_table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a language model learned from four in five of them."""
+    documents = load_table(spark, folder, "documents")
+    model = language_model.learn(documents.where(~held_out(5, 1)))
+    return language_model.score_texts(documents, model, keep={"held_out": held_out(5, 1)})

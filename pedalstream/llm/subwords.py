@@ -27,8 +27,10 @@ def read_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-def runs(text: str) -> list[str]:
+def runs(text: str | None) -> list[str]:
     """Cut a text, with a space put before it, at every border; a run comes without its first space."""
+    if not text:
+        return []
     return BORDER.split(text) if CLOSE_SPACES.search(text) else text.split(" ")
 
 
@@ -120,16 +122,15 @@ def gathered(values: np.ndarray, bounds: np.ndarray, items: np.ndarray) -> tuple
     return values[place], counts
 
 
-def portions(texts: Iterable[str | None], max_runs: int = 1 << 17) -> Iterator[tuple[list[str], list[tuple[int, bool]]]]:
-    """Runs of several texts at a time, and (number of runs, whether the text ends) for each stretch of one text.
+def portions(texts: Iterable[list[str]], max_runs: int = 1 << 17) -> Iterator[tuple[list[str], list[tuple[int, bool]]]]:
+    """Runs (or words) of several texts at a time, and (number of runs, whether the text ends) for each stretch of one text.
 
     A text of more runs goes over several portions, so a task's memory does not
-    follow the longest one.  Null and empty texts have no run.
+    follow the longest one.
     """
     held: list[str] = []
     stretches: list[tuple[int, bool]] = []
-    for text in texts:
-        own = runs(text) if text else []
+    for own in texts:
         start = 0
         while True:
             end = min(len(own), start + max_runs - len(held))

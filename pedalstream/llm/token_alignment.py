@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalstream.llm.frequent import most_frequent
-from pedalstream.llm.subwords import ByteLevelVocabulary, Encoder, PieceVocabulary, gathered, portions, read_file
+from pedalstream.llm.subwords import ByteLevelVocabulary, Encoder, PieceVocabulary, gathered, portions, read_file, runs
 from pedalstream.llm.tables import written
 from pedalstream.llm.text import slices
 
@@ -110,7 +110,7 @@ class Aligner:
     def align(self, texts: list[str | None]) -> Iterator[tuple[list[int], str, np.ndarray, np.ndarray]]:
         """(counts, digest of the groups, linked pairs of ids, their links) of every text."""
         counts, digest, pairs, times, exact = np.zeros(4, np.int64), sha256(), [], [], True
-        for own, stretches in portions(texts):
+        for own, stretches in portions(map(runs, texts)):
             for (n_runs, ends), part in zip(stretches, self._stretches(own, [n for n, _ in stretches])):
                 exact &= part[0]
                 if n_runs and exact:

@@ -103,7 +103,7 @@ def test_wide_groups_count_distinct_ids():
 
 def test_long_texts_go_over_several_portions(vocabularies, prose):
     texts = [None, prose(1, 50), "", prose(2, 7), prose(3, 64)]
-    cut = list(portions(texts, max_runs=16))
+    cut = list(portions(map(runs, texts), max_runs=16))
     assert [run for own, _ in cut for run in own] == [run for text in texts if text for run in runs(text)]
     assert sum(ends for _, stretches in cut for _, ends in stretches) == len(texts)
     assert max(len(own) for own, _ in cut) == 16
