@@ -90,11 +90,38 @@ def group_shares(weights: Weights, state: np.ndarray, own: np.ndarray) -> np.nda
     return softmax(values)
 
 
+def states(weights: Weights, before: np.ndarray, own: np.ndarray, step: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """States and group chances of all blocks, a few at a time so that they stay in the processor's cache."""
+    table = weights["embedding"]
+    query = np.hstack([table @ weights["query"] * np.float32(WIDTH**-0.5), table])
+    seen = np.hstack([table @ weights["key"], table @ weights["value"]])
+    bias = np.exp(weights["distance"][np.maximum(DISTANCE, 0)] + LATER)
+    ones = np.ones(2 * BLOCK, table.dtype)
+    state = np.empty((own.size, WIDTH), table.dtype)
+    groups = np.empty((own.size, weights["group"].shape[1]), table.dtype)
+    for start in range(0, len(own), step):
+        tokens = own[start : start + step]
+        window = np.take(seen, np.concatenate([before[start : start + step], tokens], axis=1), axis=0)
+        asked = np.take(query, tokens, axis=0)
+        share = asked[..., :WIDTH] @ window[..., :WIDTH].transpose(0, 2, 1)
+        np.exp(np.minimum(share, 60, out=share), out=share)
+        share *= bias
+        value = share @ window[..., WIDTH:]
+        value /= (share @ ones)[..., None]
+        value += asked[..., WIDTH:]
+        value = value.reshape(-1, WIDTH)
+        active = value @ weights["hidden"]
+        active += weights["hidden_bias"]
+        value += np.maximum(active, 0, out=active) @ weights["back"]
+        at = slice(start * BLOCK, start * BLOCK + tokens.size)
+        state[at], groups[at] = value, group_shares(weights, value, tokens)
+    return state, groups
+
+
 def chances(weights: Weights, before: np.ndarray, own: np.ndarray, target: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     """For every token: log chance of the next one, ``target``, and of any class in the groups below ``first``."""
-    state, target = attend(weights, before, own)["state"], target.ravel()
+    (state, groups), target = states(weights, before, own), target.ravel()
     members = weights["member"].shape[2]
-    groups = group_shares(weights, state, own)
     found = groups[np.arange(len(target)), target // members]
     for group, at in grouped(target, members):
         share = softmax(np.take(state, at, axis=0) @ weights["member"][group] + weights["member_bias"][group])

@@ -1,10 +1,9 @@
-"""The most frequent keys of a count table, as small sorted arrays that tasks can hold."""
+"""The most frequent keys of a count table, few enough for every task to hold."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +11,12 @@ from pyspark.sql import functions as F
 LEVELS_PER_DOUBLING = 8
 
 
-class Frequent(NamedTuple):
-    keys: np.ndarray
-    counts: np.ndarray
-    lowest: int
+class Frequent:
+    """Counts of the taken keys (long), for numpy lookups."""
+
+    def __init__(self, taken: pa.Table) -> None:
+        taken = taken.sort_by("key")
+        self.keys, self.counts = taken["key"].to_numpy(), taken["count"].to_numpy()
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The counts of the given keys (0 if not here), and whether each is here."""
@@ -30,8 +31,8 @@ def level(count: str) -> Column:
     return F.floor(F.log2(count) * LEVELS_PER_DOUBLING).cast("int")
 
 
-def most_frequent(counts: DataFrame, limit: int) -> tuple[Frequent, DataFrame]:
-    """Split ``counts`` (``key`` long, ``count`` long) into its most frequent keys, ``limit`` at most, and all others.
+def most_frequent(counts: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
+    """Split ``counts`` (``key``, ``count``) into its most frequent keys, ``limit`` at most, and all others.
 
     Whole levels of equal or similar counts are taken from the top.
     """
@@ -42,7 +43,4 @@ def most_frequent(counts: DataFrame, limit: int) -> tuple[Frequent, DataFrame]:
         if total > limit:
             break
         lowest = at
-    taken = counts.where(level("count") >= lowest).select("key", "count").toArrow()
-    keys, numbers = (taken[name].to_numpy() for name in ("key", "count"))
-    order = np.argsort(keys)
-    return Frequent(keys[order], numbers[order], lowest), counts.where(level("count") < lowest)
+    return counts.where(level("count") >= lowest).toArrow(), counts.where(level("count") < lowest)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 
@@ -72,6 +73,14 @@ class PieceVocabulary:
         return (ids or space for ids in self.model.encode(texts, num_threads=1))
 
 
+class Numbers(dict):
+    """Numbers texts in the order in which they are first asked for."""
+
+    def __missing__(self, text: str) -> int:
+        self[text] = number = len(self)
+        return number
+
+
 class Encoder:
     """Ids of runs of text in one or more vocabularies; remembers what it has encoded.
 
@@ -86,7 +95,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Numbers()
         self.chars = 0
         self.ids = [np.empty(0, np.int32) for _ in self.vocabularies]
         self.bounds = [np.zeros(1, np.int64) for _ in self.vocabularies]
@@ -96,21 +105,22 @@ class Encoder:
         """The numbers of the given runs, which are good until the next call."""
         if self.chars > self.max_chars:
             self._forget()
-        new = [text for text in dict.fromkeys(texts) if text not in self.known]
-        if new:
-            self._learn(new)
-        return np.fromiter(map(self.known.__getitem__, texts), np.int64, len(texts))
+        before = len(self.known)
+        found = np.fromiter(map(self.known.__getitem__, texts), np.int64, len(texts))
+        if len(self.known) > before:
+            self._learn(list(islice(self.known, before, None)))
+        return found
 
     def _learn(self, new: list[str]) -> None:
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.chars += sum(map(len, new))
         exact = np.ones(len(new), bool)
+        wanted = [b" " + text.encode() for text in new]
         for v, vocabulary in enumerate(self.vocabularies):
             found = list(vocabulary.encode(new))
-            exact &= [b"".join(map(vocabulary.bytes.__getitem__, ids)) == b" " + text.encode() for ids, text in zip(found, new)]
+            exact &= [b"".join(map(vocabulary.bytes.__getitem__, ids)) == text for ids, text in zip(found, wanted)]
             ends = np.cumsum([len(ids) for ids in found]) + self.bounds[v][-1]
             self.bounds[v] = np.concatenate([self.bounds[v], ends])
-            self.ids[v] = np.concatenate([self.ids[v], np.fromiter((i for ids in found for i in ids), np.int32)])
+            self.ids[v] = np.concatenate([self.ids[v], np.fromiter(chain.from_iterable(found), np.int32)])
         self.exact = np.concatenate([self.exact, exact])
 
 

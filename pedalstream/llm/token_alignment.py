@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalstream.llm.frequent import most_frequent
+from pedalstream.llm.frequent import Frequent, most_frequent
 from pedalstream.llm.subwords import ByteLevelVocabulary, Encoder, PieceVocabulary, gathered, portions, read_file, runs
 from pedalstream.llm.tables import written
 from pedalstream.llm.text import slices
@@ -209,7 +209,8 @@ def align_tokenizers(documents: DataFrame, id_col: str = "doc_id", folder: str |
     counts = written(aligned.select(F.explode("pairs").alias("key")).groupBy("key").count(), "pairs")
     # One row for every id of the vocabulary at most.
     highest = counts.groupBy(F.floor(F.col("key") / b_size).alias("a")).agg(F.max("count").alias("highest"))
-    held, others = most_frequent(counts, HELD_PAIRS)
+    taken, others = most_frequent(counts, HELD_PAIRS)
+    held = Frequent(taken)
     best = highest.toArrow()
     best_of = np.zeros(len(ByteLevelVocabulary(a_file).bytes), np.int64)
     best_of[best["a"].to_numpy()] = best["highest"].to_numpy()

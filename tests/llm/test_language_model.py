@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pedalstream.llm import attention as A
 from pedalstream.llm import language_model as L
-from pedalstream.llm.frequent import Frequent
 from pedalstream.llm.queries import text_likelihoods
 from pedalstream.llm.subwords import portions
 from pedalstream.llm.text import WORD
@@ -88,10 +87,8 @@ def test_joined_words_and_portions_change_no_score(spark, corpus, monkeypatch):
     for r in L.score_texts(frame, model).collect():
         assert list(r) == pytest.approx(list(whole[r.doc_id]), rel=1e-4)
     monkeypatch.setattr(L, "portions", partial(portions, max_runs=16))
-    counts = model.words.toArrow().sort_by("key")
-    held = Frequent(counts["key"].to_numpy(), counts["count"].to_numpy(), 0)
-    ends = model.words.where("word = '\n'").first()["count"]
-    cut = list(L.Scorer(model, held, ends).score([text for _, text in corpus]))
+    held = {r["word"]: r["count"] for r in model.words.collect()}
+    cut = list(L.Scorer(model, held, held["\n"]).score([text for _, text in corpus]))
     # Cutting moves the borders of context windows, which shifts scores a little.
     assert [row[0] for row in cut] == [whole[i].n_tokens for i, _ in corpus]
     assert sum(row[3] for row in cut) == pytest.approx(sum(r.score for r in whole.values()), rel=0.3)
