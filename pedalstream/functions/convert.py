@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ _MICROS_PER_DAY = 86_400_000_000
 _INTEGER = r"^[+-]?[0-9]+\z"
 
 
+def utc_instant(at: _dt.datetime) -> Column:
+    """A point in time as a timestamp; without a zone it is in UTC, whatever the zone of the machine."""
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=_dt.timezone.utc)).cast("timestamp")
+
+
 def parse_utc_time(text: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; anything else is NULL.
 

@@ -23,13 +23,15 @@ def repair_line(line: Column) -> Column:
     """Undo the feed's quoting.
 
     If the line holds a doubled quote, the commas between the first doubled
-    quote and the next one after it are deleted (only this first span); then
-    every quote character is deleted.  ``split`` with a limit of 3 cuts the line
-    at the first two doubled quotes, so the span is the middle part.
+    quote and the closing one are deleted (only this first span); then every quote
+    character is deleted.  The closing mark may share a quote with the first one:
+    three quotes in a row close the span at once, and no comma is deleted.
+    ``split`` with a limit of 3 cuts the line at two doubled quotes that share
+    none, so the span is the middle part unless this begins with a quote.
     """
     parts = F.split(line, DOUBLED_QUOTE, 3)
     spliced = F.when(
-        F.size(parts) == 3,
+        (F.size(parts) == 3) & ~F.startswith(F.get(parts, 1), F.lit('"')),
         F.concat(
             F.get(parts, 0),
             F.translate(F.get(parts, 1), ",", ""),

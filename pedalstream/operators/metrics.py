@@ -152,7 +152,21 @@ def slide_metrics(
     Values are counted per slide and the counts added up per window.  ``keep``
     picks the windows wanted, by their bounds.
     """
-    hist = spread_counts(metric_histogram(rows, WINDOW), length, slide, Q._C)
+    return metrics_of_values(slide_values(rows), length, slide, keep)
+
+
+def slide_values(rows: DataFrame) -> DataFrame:
+    """How many trips of each slide have each duration and age: the bounds, ``kind``, ``value`` and ``trips``."""
+    hist = metric_histogram(rows, WINDOW)
+    return hist.select(*WINDOW, F.col(_KIND).alias("kind"), F.col(Q._V).alias("value"), F.col(Q._C).alias("trips"))
+
+
+def metrics_of_values(
+    values: DataFrame, length: int, slide: int, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """:func:`window_metrics` of trips already counted by :func:`slide_values`, one row per slide, kind and value."""
+    named = values.select(*WINDOW, F.col("kind").alias(_KIND), F.col("value").alias(Q._V), F.col("trips").alias(Q._C))
+    hist = spread_counts(named, length, slide, Q._C)
     return histogram_metrics(keep(hist) if keep else hist, WINDOW, split=length >= SPLIT_WINDOW_SECONDS)
 
 

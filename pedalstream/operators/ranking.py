@@ -87,6 +87,13 @@ def slide_top_stations(
     Stations are counted per slide and the counts added up per window.  ``keep``
     picks the windows wanted, by their bounds.
     """
+    return top_of_counts(station_counts(rows, ["window_start", "window_end"]), length, slide, k, keep)
+
+
+def top_of_counts(
+    counts: DataFrame, length: int, slide: int, k: int = 10, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """:func:`slide_top_stations` of trips already counted per slide by :func:`station_counts`."""
     window = ["window_start", "window_end"]
-    counts = spread_counts(station_counts(rows, window), length, slide, "trip_count")
+    counts = spread_counts(counts, length, slide, "trip_count")
     return top_k(keep(counts) if keep else counts, window + ["direction"], ["station_name"], k)

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstream.functions.convert import utc_date
+from pedalstream.functions.convert import utc_date, utc_instant
 from pedalstream.functions.windows import arrival_slot, check_window, window_struct
 from pedalstream.operators import metrics as M
 from pedalstream.operators import quantiles as Q
@@ -158,6 +158,12 @@ def compact_trip_archive(spark: SparkSession, folder: str, target: str | None =
     return spark.read.parquet(target).select(*TRIP_COLUMNS, F.col("bucket").cast("bigint"))
 
 
+def utc_day(at: _dt.datetime) -> _dt.datetime:
+    """The start of a point's day in UTC; without a zone it is in UTC."""
+    at = at.astimezone(_dt.timezone.utc) if at.tzinfo else at
+    return _dt.datetime(at.year, at.month, at.day)
+
+
 def backfill(
     archive_rows: DataFrame,
     root: str,
@@ -177,30 +183,24 @@ def backfill(
     ``until`` are read so the last windows are complete.
     """
     check_window(length, slide)
-    rows = first_delivery(archive_rows)
-    start_col = F.col("window_start")
-    if since is not None or until is not None:
-
-        def day_floor(t):
-            return _dt.datetime(t.year, t.month, t.day)
-
-        lo = day_floor(since) if since is not None else None
-        hi = day_floor(until) + _dt.timedelta(days=1) if until is not None else None
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("arrival_time") >= F.lit(lo - _dt.timedelta(seconds=length)))
-        if hi is not None:
-            cond = cond & (F.col("arrival_time") < F.lit(hi + _dt.timedelta(seconds=length)))
-        rows = rows.where(cond)
+    reach = _dt.timedelta(seconds=length)
+    first = utc_day(since) if since is not None else None
+    end = utc_day(until) + _dt.timedelta(days=1) if until is not None else None
+
+    def between(rows: DataFrame, time_col: str, low: _dt.datetime | None, high: _dt.datetime | None) -> DataFrame:
+        rows = rows if low is None else rows.where(F.col(time_col) >= utc_instant(low))
+        return rows if high is None else rows.where(F.col(time_col) < utc_instant(high))
+
+    span = "arrival_time", first and first - reach, end and end + reach
+    # Only trips with a row in the range can have their first delivery there.
+    own = between(archive_rows, *span).select("trip_id").distinct()
+    limited = archive_rows.join(own, "trip_id", "left_semi")
+    rows = first_delivery(archive_rows) if first is None and end is None else between(first_delivery(limited), *span)
 
     def wanted(counts: DataFrame) -> DataFrame:
-        if since is not None:
-            counts = counts.where(start_col >= F.lit(lo))
-        if until is not None:
-            counts = counts.where(start_col < F.lit(hi))
-        return counts
+        return between(counts, "window_start", first, end)
 
-    day = utc_date(start_col).alias("window_day")
+    day = utc_date(F.col("window_start")).alias("window_day")
     slides = M.windowed(rows, slide, slide).select(*WINDOW, *MEASURED).persist()
     try:
         metrics = M.slide_metrics(slides, length, slide, wanted)

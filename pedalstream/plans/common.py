@@ -64,6 +64,7 @@ PARSED_SQL = r"""
 repaired AS (
   SELECT *, CASE
       WHEN strpos(line, '""') = 0 THEN replace(line, '"', '')
+      WHEN substr(line, strpos(line, '""') + 2, 1) = '"' THEN replace(line, '"', '')
       WHEN strpos(substr(line, strpos(line, '""') + 2), '""') = 0 THEN replace(line, '"', '')
       ELSE replace(
         substr(line, 1, strpos(line, '""') - 1)

@@ -7,12 +7,21 @@ copy, and partitions it does not carry are untouched.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", written_before: bool = True
+) -> None:
     """Write ``df`` under ``path``, replacing only the partitions present in ``df``.
 
+    If the caller knows that none of them was ``written_before`` (see
+    :func:`begin_once`), the write adds its files without looking for old ones,
+    which takes a fraction of the time where there are many partitions.
+
     Rows are rebalanced by the partition columns first, so each output
     partition is written by few tasks (few files); adaptive execution splits a
     partition that holds a large share of the rows over several tasks.
@@ -24,10 +33,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     takes the overwriting path and replaces what was committed.
     """
     writer = df.hint("rebalance", *partition_by).write.format(fmt).partitionBy(*partition_by)
-    if not path_exists(df.sparkSession, path):
-        writer.mode("append").save(path)
-        return
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+    with parallel_small_writes(df.sparkSession):
+        if not (written_before and path_exists(df.sparkSession, path)):
+            writer.mode("append").save(path)
+            return
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
 def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
@@ -37,7 +47,20 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[st
     w = df.write.format(fmt).mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.save(path)
+    with parallel_small_writes(df.sparkSession):
+        w.save(path)
+
+
+@contextmanager
+def parallel_small_writes(spark: SparkSession) -> Iterator[None]:
+    """Let even small writes use several tasks: into many folders, they cost time by the file, not by the byte."""
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16k")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -45,3 +68,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def begin_once(spark: SparkSession, path: str) -> bool:
+    """Leave a mark at ``path``; False if there is one, so that work under it may have been done before."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(hpath))

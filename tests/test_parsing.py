@@ -3,13 +3,14 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pedalstream.functions.text import decode_utf8
+from pedalstream.functions.text import decode_utf8, repair_line
 from pedalstream.operators.metrics import rider_age
-from pedalstream.operators.parsing import classify_lines, split_fields
+from pedalstream.operators.parsing import classify_lines, parse_trips, split_fields
 
 T = "2019-01-01 00:04:37,2019-01-01 00:11:07"
 ARRIVAL = dt.datetime(2019, 1, 1, 0, 20)
@@ -137,3 +138,26 @@ def test_render_then_parse_is_identity(spark, trip, dur, origin, comma_name):
 def test_no_text_makes_the_parser_fail(spark, text):
     rows = classify_lines(lines_df(spark, [text])).collect()
     assert len(rows) == 1 and rows[0].outcome in {"dropped", "field_count", "bad_number", "trip"}
+
+
+@pytest.mark.parametrize(
+    "line,repaired",
+    [
+        ('"1,x,""1,783.0"",y"', "1,x,1783.0,y"),
+        ('1,"""2,5""",y', "1,2,5,y"),
+        ('1,""2,5"""",y', "1,25,y"),
+        ('1,""2,5,y', "1,2,5,y"),
+        ('1,"2,5",y\r', "1,2,5,y\r"),
+    ],
+)
+def test_repair_closes_the_first_span(spark, line, repaired):
+    assert spark.range(1).select(repair_line(F.lit(line))).first()[0] == repaired
+
+
+def test_a_trip_after_three_quotes_is_parsed(spark):
+    times = "2019-01-01 00:04:37,2019-01-01 00:34:20"
+    line = f'7,{times},21,"""783.0""",7,"Oak St",8,Elm Ave,Subscriber,Male,1989'
+    [trip] = parse_trips(spark.createDataFrame([(line, None)], "line string, arrival_time timestamp")).collect()
+    assert (trip.trip_duration, trip.from_station_name) == (783, "Oak St")
+    broken = line.replace('"""783.0"""', '"""1,783.0"""')
+    assert parse_trips(spark.createDataFrame([(broken, None)], "line string, arrival_time timestamp")).count() == 0

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pedalstream.operators import metrics as M
 from pedalstream.operators.parsing import parse_trips
 from pedalstream.plans import stream_jobs
+from pedalstream.plans.archive_jobs import backfill
 from pedalstream.schemas import MESSAGE_SCHEMA, RECEIVED_SCHEMA
 from pedalstream.sources.messages import read_messages
 from pedalstream.streaming import jobs as J
@@ -162,23 +164,67 @@ def test_closed_windows_are_published_once(spark, scratch):
     assert [float(r.maxTripDuration) for r in metrics] == [1783.99, 60.01, 500.0]
 
 
-def test_a_batch_reads_only_the_slots_it_touches(spark, scratch, monkeypatch):
-    """A current and a 60 days old line in one batch read two places of the archive."""
+def test_a_batch_reads_only_the_counts_it_touches(spark, scratch, monkeypatch):
+    """A current and a 60 days old line in one batch read two places of the stored counts, and no trips."""
     landing, day = f"{scratch}/landing", 86_400
     months = [(i, i * day, f"{i},{T},9,{i}.0,1,A,2,X,Subscriber,Male,1989") for i in range(1, 61)]
     write_messages(spark, landing, months, "a")
     write_messages(spark, landing, [(m + 100, s + 1, line) for m, s, line in (months[0], months[-1])], "b")
     read = []
     named = report_module.read_slots
-    monkeypatch.setattr(report_module, "read_slots", lambda *args: read.append(args[2]) or named(*args))
+    monkeypatch.setattr(report_module, "read_slots", lambda *args: read.append(args[1:3]) or named(*args))
     report = WindowReport(root=f"{scratch}/out", lineage=["message_id"])
     J.run_window_report(stream(spark, landing), report, f"{scratch}/ck", available_now=True)
     start = int(BASE.replace(tzinfo=dt.timezone.utc).timestamp())
-    around = [start + d * day + o for d in (1, 60) for o in (-600, 0, 600)]
-    assert len(read) == 1 and set(read[0]) <= set(around)
+    around = {start + d * day + o for d in (1, 60) for o in (-3600, 0, 3600)}
+    assert [path.rsplit("/", 1)[1] for path, _ in read] == ["slide_values", "slide_stations"]
+    assert all(set(hours) <= around for _, hours in read)
     assert sorted(current_metrics(spark, report.root).collect()) == batch_expected(spark, landing, 10, 10)
 
 
+def test_a_batch_handled_again_leaves_one_copy(spark, scratch):
+    """As after a crash at any point: with the mark and some or all of the batch's files in place."""
+    lines = spark.createDataFrame([(m, BASE + dt.timedelta(seconds=s), line) for m, s, line in TRIPS + [SHORT]], "message_id long, arrival_time timestamp, line string")
+    report = WindowReport(root=f"{scratch}/out", length=20, slide=10, lineage=["message_id"])
+    report.process(lines.where("message_id < 4"), 0)
+    os.makedirs(f"{scratch}/out/begun", exist_ok=True)
+    open(f"{scratch}/out/begun/1", "w").close()
+    for _ in range(3):
+        report.process(lines.where("message_id >= 4"), 1)
+    once = WindowReport(root=f"{scratch}/once", length=20, slide=10, lineage=["message_id"])
+    once.process(lines, 0)
+    for read in (current_metrics, current_rankings):
+        assert sorted(read(spark, report.root).collect()) == sorted(read(spark, once.root).collect())
+    assert read_archive(spark, report.root).count() == len(TRIPS)
+    assert read_rejects(spark, report.root).count() == 1
+
+
+@pytest.fixture
+def new_york(monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    yield
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_times_are_utc_on_any_machine(spark, scratch, new_york):
+    noon = dt.datetime(2019, 1, 1, 12)
+    rows = [(i, noon.replace(tzinfo=dt.timezone.utc) + dt.timedelta(hours=8 * i), line) for i, (_, _, line) in enumerate(TRIPS)]
+    lines = spark.createDataFrame(rows, "message_id long, arrival_time timestamp, line string")
+    report = WindowReport(root=f"{scratch}/out", clock=lambda: noon)
+    report.process(lines, 0)
+    stamps = spark.read.parquet(report.metrics_path).select(F.unix_seconds("published_at")).distinct().collect()
+    assert [row[0] for row in stamps] == [1_546_344_000]
+
+    archive = read_archive(spark, report.root)
+    for since, until, days in ((noon, noon, {1}), (dt.datetime(2019, 1, 2), dt.datetime(2019, 1, 2, 23), {2}), (None, noon, {1})):
+        root = f"{scratch}/back{since}-{until}".replace(" ", "-").replace(":", "-")
+        backfill(archive, root, 3600, 3600, since, until)
+        starts = spark.read.parquet(f"{root}/metrics").select(F.unix_seconds("window_start").alias("s")).collect()
+        assert {1 + (row.s - 1_546_300_800) // 86_400 for row in starts} == days
+
+
 def test_landing_files_stream_equals_batch(spark, scratch):
     """Real CSV files: streamed a file per batch, or read at once, give the same report."""
     from pedalstream.sources.files import read_feed_files
