@@ -39,7 +39,7 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 # Elements that can hold an article or page furniture.
-HOLDERS = frozenset("html body main article section div header td ul ol dl table center".split()) | NEVER
+HOLDERS = frozenset("html body main article section div header td ul ol dl table center figure".split()) | NEVER
 # Elements that leave an open head open; any other one, or text, starts the body.
 HEAD = frozenset("html head title script style noscript template base basefont bgsound link meta".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -50,9 +50,20 @@ FURNITURE = frozenset(
     "notices popup promo promoted promotion recommended related replies respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that go along with those above in longer names, such as site-footer or related-posts.
+GENERAL = frozenset(
+    "area articles bar block bottom box container content desktop group header inline inner item items left link links list "
+    "message mobile outer page panel policy posts primary right secondary section site slot stories top unit wrap wrapper".split()
+)
 NAME = re.compile(r"[a-z]+")
 
 
+def names_furniture(value: str) -> bool:
+    """Whether one of the names in a class, id or role stands for page furniture; ``with-sidebar`` does not."""
+    names = [set(NAME.findall(name)) for name in value.lower().split()]
+    return any(words & FURNITURE and words <= FURNITURE | GENERAL for words in names)
+
+
 class Block(NamedTuple):
     """``holders`` are the numbers of the elements around the text; ``prose`` marks headings and text outside links."""
 
@@ -77,16 +88,18 @@ class PageBlocks(HTMLParser):
         self._in_heading = False
         self._in_link = False
         self._unlinked = False
+        # Whether the current block's own tag names it as furniture.
+        self._named = False
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            if not any(out for _, _, out in self._open):
+            if not self._named and not any(out for _, _, out in self._open):
                 prose = self._in_heading or self._unlinked
                 self.blocks.append(Block(text, self._tags, tuple(number for _, number, _ in self._open), prose))
             self._tags = 0
         self._parts.clear()
-        self._unlinked = False
+        self._unlinked = self._named = False
 
     def _end_head(self) -> None:
         for depth, (name, _, _) in enumerate(self._open):
@@ -105,14 +118,16 @@ class PageBlocks(HTMLParser):
             self._in_heading = tag in HEADINGS
         self._in_link = tag == "a" or self._in_link and tag in INLINE
         self._tags += 1
+        named = any(value and key in ("class", "id", "role") and names_furniture(value) for key, value in attrs)
         if tag not in HOLDERS:
+            self._named = self._named or named and tag not in INLINE
             return
+        if tag in ("article", "main"):
+            # What holds the article is no furniture, whatever its name.
+            self._open = [(name, number, out and name in NEVER) for name, number, out in self._open]
         inside = any(name in ("article", "main") for name, _, _ in self._open)
         out = tag in NEVER and tag != "form" or tag == "header" and not inside
-        for key, value in attrs:
-            if key in ("class", "id", "role") and value:
-                out = out or not FURNITURE.isdisjoint(NAME.findall(value.lower()))
-            out = out or key == "hidden"
+        out = out or named or any(key == "hidden" for key, _ in attrs)
         out = out and tag not in ("html", "body", "main", "article")
         self._holders += 1
         self._open.append((tag, self._holders, out))

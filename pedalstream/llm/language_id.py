@@ -126,15 +126,20 @@ def identify_languages(
     and ``suffix`` (or null); their other columns are kept.  ``strength`` is how
     many documents the wider level counts for when it smooths a host's or a
     suffix's shares.  Texts of no known language, and those whose best language
-    has a posterior below ``least``, are not accepted.  Null and empty texts say
-    nothing, so the other evidence decides; if there is none they are ``und``.
+    has a posterior below ``least``, are not accepted.  Null and empty texts, and
+    those too short for evidence, say nothing and leave the hosts' shares alone; the
+    other evidence decides; if there is none they are ``und``.
     """
     languages = profiles.languages
     guess = most_likely(F.col("evidence"), languages)
     silent = F.length(F.trim(F.coalesce("text", F.lit("")))) == 0
     code = F.regexp_extract(F.lower(F.coalesce("declared", F.lit(""))), "^[a-z]{2,3}", 0)
     prepared = documents.withColumns({"declared": code, "silent": silent})
-    scored = written(text_likelihoods(prepared, profiles).withColumn("guess", F.when(~F.col("silent"), guess)), "likelihoods")
+    scored = text_likelihoods(prepared, profiles)
+    if len(languages) > 1:
+        # A text too short for any evidence is as likely in all languages.
+        scored = scored.withColumn("silent", F.col("silent") | (F.array_min("evidence") == 0))
+    scored = written(scored.withColumn("guess", F.when(~F.col("silent"), guess)), "likelihoods")
 
     # One pass of counts serves all levels: corpus, suffix and host.
     shares = [F.count(F.when(F.col("guess") == name, True)).cast("double").alias(f"n{i}") for i, name in enumerate(languages)]

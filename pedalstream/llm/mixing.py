@@ -69,6 +69,7 @@ def mix_sources(
     block_words: int = 1 << 20,
     shard_words: int = 1 << 26,
     seed: int = 17,
+    whole: bool = False,
 ) -> DataFrame:
     """One row per document with what the mix takes of it.
 
@@ -78,6 +79,8 @@ def mix_sources(
     the mix, repeats counted, and ``draws`` its occurrences: the output shard and
     the number of words.  Documents are taken whole, but for the last one of a
     source's last round, of which the mix takes the words missing to the target.
+    With ``whole`` it takes that one whole too, or leaves it out, whichever ends
+    nearer to the target.
 
     ``text_hash`` tells apart rows that share a ``doc_id``.  Null and wordless
     texts have size 0 and are taken 0 times.  Only one row per source and the
@@ -150,6 +153,8 @@ def mix_sources(
     def part(number: int):
         left = F.col("wanted") - number * F.col("source_size") - F.col("start")
         words = F.least(F.greatest(left, F.lit(0)), F.col("size"))
+        if whole:
+            words = F.when(2 * words >= F.col("size"), F.col("size")).otherwise(0)
         return F.struct(F.element_at("shards", F.lit(number)).alias("shard"), words.cast("long").alias("words"))
 
     draws = F.filter(F.array(*(part(number) for number in range(most))), lambda draw: draw["words"] > 0)

@@ -211,7 +211,7 @@ def duplicate_classes(
     Jaccard similarity of at least ``least``; ``class_id`` is its smallest
     ``doc_id``, which is the one document kept.  Copies of a text are compared
     once.  Texts without a word and rows with a null id are classes of their own.
-    Rows that repeat an id share its class; :func:`drop_duplicates` keeps one.
+    Rows that repeat an id share its class; :func:`drop_duplicates` tells them apart.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     rarity = rarities(document_frequencies(texts), texts.count())
@@ -247,14 +247,19 @@ def duplicate_classes(
 def drop_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The documents without all but one of each class of near duplicates.
 
-    Of rows that share an id one stays; rows with a null id all stay.  The ids to
-    drop are written first, as the known size of a table decides whether the
-    texts need to be shuffled.
+    Rows that share an id, or have none, are compared by their texts like all
+    others; of rows equal in id and text one stays.  The keys to drop are written
+    first, as the known size of a table decides whether the texts need to be shuffled.
     """
-    classes = duplicate_classes(documents, **options)
-    repeated = documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    repeated = written(repeated, "repeated")
-    dropped = written(classes.where("NOT kept").select("doc_id").distinct(), "dropped")
-    once = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    left = documents.join(repeated, "doc_id", "left_anti").unionByName(once)
-    return left.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    ids = documents.groupBy(F.col("doc_id").alias("repeated")).agg(F.count("*").alias("rows"), F.min(F.xxhash64("text")).alias("first"))
+    repeated = written(ids.where("rows > 1 OR repeated IS NULL").select("repeated", "first", F.lit(True).alias("again")), "repeated")
+    row = F.struct(*documents.columns).alias("row")
+    rows = documents.select(row).join(repeated, F.col("row.doc_id").eqNullSafe(F.col("repeated")), "left")
+    # One text keeps the id; the others, and rows without one, take numbers above all ids, as a class keeps its smallest.
+    number = F.shiftrightunsigned(F.xxhash64("row.doc_id", "row.text"), 2) + F.lit(1 << 62)
+    other = F.col("again") & (F.col("repeated").isNull() | (F.xxhash64("row.text") != F.col("first")))
+    rows = rows.select("row", "again", F.when(other, number).otherwise(F.col("row.doc_id")).cast("long").alias("key"))
+    classes = duplicate_classes(rows.select(F.col("key").alias("doc_id"), "row.text"), **options)
+    dropped = written(classes.where("NOT kept").select(F.col("doc_id").alias("key")).distinct(), "dropped")
+    once = rows.where("again").dropDuplicates(["key"])
+    return rows.where("again IS NULL").unionByName(once).join(dropped, "key", "left_anti").select("row.*")

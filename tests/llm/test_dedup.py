@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from pedalstream.llm.components import connected_components
 from pedalstream.llm.embedding_dedup import link_vectors
@@ -78,7 +79,7 @@ def test_odd_texts(spark, prose):
     assert got == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (6, 6), (7, 6), (8, 8), (9, 4)]
     left = drop_duplicates(frame)
     assert left.columns == frame.columns
-    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 2, 3, 4, 6, 8]
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [1, 2, 3, 4, 6, 8]
     assert duplicate_classes(frame.where("false")).count() == 0
 
 
@@ -118,3 +119,12 @@ def test_links_at_the_threshold_are_found_with_many_pivots(spark, pivots):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     got = link_vectors(frame, density=pivots / len(rows) ** (1 / 3)).where("n_links > 0").count()
     assert got >= 0.97 * len(rows)
+
+
+def test_rows_are_told_apart_by_id_and_text(spark, prose):
+    rows = [(1, prose(1)), (1, prose(2)), (1, prose(2)), (None, prose(3)), (None, prose(4)), (None, prose(4)), (7, prose(3)), (8, None), (8, "")]
+    frame = spark.createDataFrame([(*row, 0, "k") for row in rows], "doc_id long, text string, row int, key string")
+    got = drop_duplicates(frame)
+    assert got.columns == frame.columns
+    want = [(1, prose(1)), (1, prose(2)), (None, prose(4)), (7, prose(3)), (8, None), (8, "")]
+    assert sorted(map(str, got.select("doc_id", "text").collect())) == sorted(str(Row(doc_id=i, text=t)) for i, t in want)

@@ -74,3 +74,12 @@ def test_mix_reaches_targets(spark, prose):
     assert sum(len(r.text.split()) for r in drawn) == sum(unique.values()) + unique[next(k for k in unique if k[0] == 5)]
     assert all(once[r.doc_id].startswith(r.text) and r.n_chars == len(r.text) for r in drawn)
     assert mix_sources(frame.where("false")).count() == 0
+
+
+def test_whole_documents_come_near_the_targets(spark, prose):
+    frame = spark.createDataFrame([(i, prose(i, 20 + i % 90), f"s{i % 3}") for i in range(200)], "doc_id long, text string, source string")
+    got = mix_sources(frame, block_words=500, shard_words=4000, whole=True).collect()
+    assert all(r.taken in (0, r.size, 2 * r.size) for r in got)
+    for source in {r.source for r in got}:
+        own = [r for r in got if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(r.size for r in own) / 2 + 1

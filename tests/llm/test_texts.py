@@ -67,6 +67,14 @@ def test_languages_from_all_evidence(spark, prose):
     assert language_id.identify_languages(frame.where("false"), profiles).count() == 0
 
 
+def test_texts_without_evidence_follow_their_host(spark, prose):
+    known = [(i, prose(i, 80, s), lang) for i, (lang, s) in enumerate([("aa", "sta gru fle ost"), ("bb", "ka lo mi re")] * 20)]
+    profiles = language_id.learn_profiles(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    rows = [(i, prose(500 + i, 60, "ka lo mi re") if i < 3 else "ok", None, "h", None) for i in range(33)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string, suffix string")
+    assert {r.language for r in language_id.identify_languages(frame, profiles).collect()} == {"bb"}
+
+
 def made_up_corpus(spark, prose, spoil):
     """Documents of which every third one is spoiled, with labels, made up for the test."""
     rows, labels = [], []

@@ -95,3 +95,17 @@ def test_records_of_any_gzip_layout():
     assert list(warc.records(io.BytesIO(whole))) == list(warc.records(io.BytesIO(members))) == raws
     headers, http, payload = warc.parse(raws[2])
     assert (warc.page_of(headers["WARC-Record-ID"]), http["Content-Length"], payload) == (2, "5", b"\r\n\r\n2")
+
+
+def test_names_that_only_mention_furniture_lose_no_text():
+    for name in ("layout with-sidebar", "no-sidebar", "has-menu"):
+        for inside in (f"<article><p>{LONG}</p></article>", f"<div><h1>Title</h1><p>{LONG}</p></div>"):
+            assert LONG in main_text(f'<body><nav>Menu</nav><div class="{name}">{inside}</div>')
+    assert main_text(f'<body><div class="sidebar"><article><p>{LONG}</p></article></div>') == LONG
+    section = f'<section id="related-work"><h2>Related work</h2><p>{LONG}</p></section>'
+    assert main_text(f"<article><p>{LONG}</p>{section}</article>") == f"{LONG}\nRelated work\n{LONG}"
+
+
+def test_named_elements_of_every_kind_are_left_out():
+    adverts = '<figure class="advert">Buy</figure><p class="ad">Now</p><div class="site-footer">Us</div><p>End.</p>'
+    assert main_text(f"<article><p>{LONG}</p>{adverts}</article>") == f"{LONG}\nEnd."
