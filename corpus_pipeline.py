@@ -45,8 +45,8 @@ def without_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw documents so that sources reach their target weights."""
-    return mixing.draw_documents(docs, written(mixing.mix_sources(docs), "mix"))
+    """Draw whole documents so that sources come near their target weights."""
+    return mixing.draw_documents(docs, written(mixing.mix_sources(docs, whole=True), "mix"))
 
 
 def packed_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
