@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalstream.functions.windows import arrival_slot
 from pedalstream.operators.parsing import (
@@ -15,12 +16,18 @@ from pedalstream.operators.parsing import (
     trips_from_classified,
 )
 from pedalstream.plans.common import FILE_TRIPS_SQL, file_lines, window_metrics_sql
-from pedalstream.schemas import BAD_NUMBER, DROPPED, FIELD_COUNT, SLOT_SECONDS, TRIP, TRIP_COLUMNS
+from pedalstream.schemas import BAD_NUMBER, DROPPED, FIELD_COUNT, SLOT_SECONDS, TRIP, TRIP_COLUMNS, TRIP_SCHEMA
 from pedalstream.settings import new_run_dir
 from pedalstream.sinks.files import append, path_exists
+from pedalstream.sources.files import list_files, literal_path, numbered_files
+from pedalstream.sources.tables import read_slots
 from pedalstream.streaming.report import WindowReport, current_metrics
 
 LINEAGE = ["file_path", "line_number"]
+PLACE = ["file_path", "bucket"]
+ARCHIVED_SCHEMA = T.StructType(
+    [T.StructField("file_path", T.StringType()), T.StructField("line_number", T.LongType()), *TRIP_SCHEMA]
+)
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,36 +69,91 @@ def feed_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_lines(lines: DataFrame, archive: str, rejects: str) -> None:
+def ingest_lines(lines: DataFrame, archive: str, rejects: str, ledger: str | None = None) -> None:
     """Load landing lines into the trip archive and the reject table.
 
     Trips carry their file path and line number; both tables are stored by
     10-minute arrival slot.  A (file_path, line_number) already loaded is
     skipped, so loading the same files again adds no rows, also if their
-    modification times and so their slots have changed: the two columns are
-    looked up in the whole archive.
+    modification times and so their slots have changed.
+
+    The ledger (by default beside the archive) names the slots that each file's
+    lines went to.  Only these slots are searched for lines loaded before: new
+    files read nothing of the archive, however large it is.  A file's slots are
+    noted before its lines are written, so a load that was broken off is
+    completed by the next one.  Run one load at a time.
     """
     spark = lines.sparkSession
+    ledger = ledger or f"{archive.rstrip('/')}-files"
     classified = classify_lines(lines).withColumn("bucket", arrival_slot(F.col("arrival_time"), SLOT_SECONDS))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        slots = note_slots(classified.select(*PLACE).distinct(), ledger, (archive, rejects))
         trips = trips_from_classified(classified, LINEAGE + ["bucket"])
         bad = rejects_from_classified(classified, LINEAGE + ["bucket"])
         for rows, path in ((trips, archive), (bad, rejects)):
-            if path_exists(spark, path):
-                # The schema is given, as a table without rows yet has no file to take it from.
-                seen = spark.read.schema(rows.select(*LINEAGE).schema).parquet(path)
-                rows = rows.join(seen, LINEAGE, "left_anti")
+            seen = read_slots(spark, path, slots) if slots else None
+            if seen is not None:
+                rows = rows.join(seen.select(*LINEAGE), LINEAGE, "left_anti")
             append(rows, path, partition_by=["bucket"])
     finally:
         classified.unpersist()
 
 
+def note_slots(places: DataFrame, ledger: str, tables: tuple[str, ...]) -> list[int | None]:
+    """Add each file's slots to the ledger; returns those that its files were loaded into before.
+
+    A missing ledger is first rebuilt from the tables loaded so far.
+    """
+    spark = places.sparkSession
+    schema = "file_path string, bucket bigint"
+    if not path_exists(spark, ledger):
+        # The schema is given, as a table without rows yet has no file to take it from.
+        loaded = [spark.read.schema(schema).parquet(path) for path in tables if path_exists(spark, path)]
+        for table in loaded:
+            append(table.select(*PLACE).distinct(), ledger)
+    if not path_exists(spark, ledger):
+        append(places, ledger)
+        return []
+    known = spark.read.schema(schema).parquet(ledger).join(places.select("file_path").distinct(), "file_path", "left_semi")
+    slots = [row.bucket for row in known.select("bucket").distinct().collect()]
+    append(places.select(*PLACE).exceptAll(known.select(*PLACE).distinct()), ledger)
+    return slots
+
+
+def load_landing_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the CSV files of a folder (or matching a pattern) into the typed archive under ``root``.
+
+    Files of any size are numbered by line and read in parallel.  A file loaded
+    before is not read again unless its modification time or size has changed;
+    then only its new lines are added.  Returns the archive.
+    """
+    root = root or new_run_dir(spark, "load_landing_files")
+    finished = f"{root}/finished_files"
+    files = list_files(spark, folder)
+    if path_exists(spark, finished):
+        done = spark.read.schema(files.schema).parquet(finished)
+        files = files.join(done, ["file_path", "arrival_time", "size"], "left_anti")
+    # Listed once, so that a file changed during the load is read again by the next one.
+    files = files.persist()
+    try:
+        paths = [literal_path(row.source) for row in files.select("source").collect()]
+        if paths:
+            with numbered_files(spark, paths) as lines:
+                ingest_lines(lines, f"{root}/archive", f"{root}/rejects", f"{root}/loaded_slots")
+            append(files, finished)
+    finally:
+        files.unpersist()
+    if not path_exists(spark, f"{root}/archive"):
+        return spark.createDataFrame([], ARCHIVED_SCHEMA)
+    return spark.read.schema(ARCHIVED_SCHEMA).parquet(f"{root}/archive").select(*LINEAGE, *TRIP_COLUMNS)
+
+
 def ingest_feed_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load the landing files into the typed archive; files loaded before add no rows."""
     root = root or new_run_dir(spark, "ingest_feed_files")
     lines = file_lines(spark, folder)
-    ingest_lines(lines, f"{root}/archive", f"{root}/rejects")
+    ingest_lines(lines, f"{root}/archive", f"{root}/rejects", f"{root}/loaded_slots")
     return spark.read.parquet(f"{root}/archive").select(*LINEAGE, *TRIP_COLUMNS)
 
 

@@ -40,14 +40,15 @@ def slots_around(slots: Iterable[int], reach: int, slot_seconds: int = SLOT_SECO
     return found
 
 
-def read_slots(spark: SparkSession, path: str, slots: Iterable[int], name: str = "bucket") -> DataFrame | None:
+def read_slots(spark: SparkSession, path: str, slots: Iterable[int | None], name: str = "bucket") -> DataFrame | None:
     """Rows of a table partitioned by the column ``name`` (slot start, epoch seconds), for the given slots.
 
     The slot folders are named in one glob instead of listing the files of the
     whole table, whose number grows with its age; absent slots match nothing.
-    Returns None when none of the slots exists yet.
+    Returns None when none of the slots exists yet.  The slot None holds the rows without a time.
     """
-    pattern = f"{path}/{name}={{{','.join(str(slot) for slot in slots)}}}"
+    names = ("__HIVE_DEFAULT_PARTITION__" if slot is None else str(slot) for slot in slots)
+    pattern = f"{path}/{name}={{{','.join(names)}}}"
     try:
         return spark.read.option("basePath", path).parquet(pattern)
     except AnalysisException as err:
