@@ -67,33 +67,17 @@ def metric_histogram(trips: DataFrame, by: list[str]) -> DataFrame:
     return Q.value_histogram(values, by + [_KIND], F.col("_v"))
 
 
-def ranked_histogram(hist: DataFrame, by: list[str], split: bool = False) -> DataFrame:
-    """Running counts per (group, kind) over durations and ages together.
-
-    With ``split`` (always without grouping) a group's values are ranked over
-    value ranges in parallel; use it where groups are few and large (days,
-    rider types), not for short windows, where it only adds shuffles.
-    """
-    if split or not by:
-        return Q.split_running_counts(hist, by + [_KIND])
-    # Cluster the (much smaller) histogram by group once: the running counts
-    # per (group, kind) and both aggregations above them need no more shuffles.
-    return Q.running_counts(hist.repartition(*by), by + [_KIND])
-
-
-def trip_metrics(trips: DataFrame, by: list[str], with_count: bool = False, split: bool = False) -> DataFrame:
+def trip_metrics(trips: DataFrame, by: list[str], with_count: bool = False) -> DataFrame:
     """The five metrics per group of ``by`` (for example the window bounds).
 
     ``trips`` needs ``trip_duration``, ``start_time`` and ``birth_year``.
-    ``split`` spreads each group's ranking over value ranges, for few, large
-    groups (see :func:`ranked_histogram`).
     """
-    return histogram_metrics(metric_histogram(trips, by), by, with_count, split)
+    return histogram_metrics(metric_histogram(trips, by), by, with_count)
 
 
-def histogram_metrics(hist: DataFrame, by: list[str], with_count: bool = False, split: bool = False) -> DataFrame:
+def histogram_metrics(hist: DataFrame, by: list[str], with_count: bool = False) -> DataFrame:
     """:func:`trip_metrics` of trips already counted by :func:`metric_histogram`."""
-    ranked = ranked_histogram(hist, by, split)
+    ranked = Q.running_counts(hist, by + [_KIND])
     v = F.col(Q._V)
     per_kind = ranked.groupBy(*by, _KIND).agg(
         F.max(Q._N).alias("n"),
@@ -128,19 +112,10 @@ def histogram_metrics(hist: DataFrame, by: list[str], with_count: bool = False,
     return out.select(*cols)
 
 
-# Windows at least this long are few and large enough to rank over value ranges.
-SPLIT_WINDOW_SECONDS = 86_400
-
-
 def window_metrics(
     trips: DataFrame, length: int = 10, slide: int = 10, time_col: str = "arrival_time"
 ) -> DataFrame:
-    """Metrics per non-empty window of ``length``/``slide`` seconds over ``time_col``.
-
-    Windows of a day or longer are few and each holds many trips, so their
-    values are ranked over value ranges in parallel; shorter windows are many
-    and small, and each is ranked by one task.
-    """
+    """Metrics per non-empty window of ``length``/``slide`` seconds over ``time_col``."""
     return slide_metrics(windowed(trips, slide, slide, time_col), length, slide)
 
 
@@ -167,7 +142,7 @@ def metrics_of_values(
     """:func:`window_metrics` of trips already counted by :func:`slide_values`, one row per slide, kind and value."""
     named = values.select(*WINDOW, F.col("kind").alias(_KIND), F.col("value").alias(Q._V), F.col("trips").alias(Q._C))
     hist = spread_counts(named, length, slide, Q._C)
-    return histogram_metrics(keep(hist) if keep else hist, WINDOW, split=length >= SPLIT_WINDOW_SECONDS)
+    return histogram_metrics(keep(hist) if keep else hist, WINDOW)
 
 
 def approx_window_metrics(

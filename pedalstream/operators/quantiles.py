@@ -4,8 +4,9 @@ Rows are first counted per (group, value) with map-side combining, so a hot
 group with a third of all rows shrinks to its distinct values before any
 shuffle.  A running count over each group's sorted distinct values then finds,
 for each q, the smallest value v with at least ``ceil(q * n)`` of the group's n
-values at or below v -- an actual value, never an interpolation.  The sort per
-group spills to disk; its size is the group's number of distinct values.
+values at or below v -- an actual value, never an interpolation.  The count runs
+over ranges of values in parallel, so groups may be many and small, few and
+large, or one whole table.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalstream.settings import work_root
+# Value ranges for each doubling of a value: a range spans about 2% of its values' size.
+RANGES_PER_DOUBLING = 32
 
 _C, _CUM, _N, _V = "_qc", "_qcum", "_qn", "_qv"
 
@@ -39,70 +41,39 @@ def value_histogram(df: DataFrame, by: list[str], value: Column, keep_null: bool
     return values.groupBy(*by, _V).agg(F.count(F.lit(1)).alias(_C))
 
 
-def running_counts(hist: DataFrame, by: list[str]) -> DataFrame:
-    """Add ``_qcum`` (count at or below the value) and ``_qn`` (group total)."""
-    keys = by if by else []
-    order = Window.partitionBy(*keys).orderBy(_V)
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = F.coalesce(F.when(F.col(_V).isNotNull(), F.col(_C)), F.lit(0))
-    return hist.select(
-        *by,
-        _V,
-        _C,
-        F.sum(counted).over(running).alias(_CUM),
-        F.sum(counted).over(whole).alias(_N),
-    )
+def value_range(value: Column) -> Column:
+    """A number that never falls as the number ``value`` rises, equal for values close to each other."""
+    v = value.cast("double")
+    place = F.floor(F.signum(v) * F.log2(F.abs(v) + 1) * RANGES_PER_DOUBLING)
+    # Not-a-number sorts above infinity, with which it shares the last range.
+    return F.when(F.isnan(v), F.lit(2**63 - 1)).otherwise(place)
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL keys match each other (a NULL group is a group)."""
-    renamed = right.select(
-        *[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys]
-    )
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
-
-
-def split_running_counts(hist: DataFrame, keys: list[str], parts: int = 64) -> DataFrame:
-    """:func:`running_counts` for few, very large groups (up to a whole table).
+def running_counts(hist: DataFrame, by: list[str]) -> DataFrame:
+    """Add ``_qcum`` (count at or below the value) and ``_qn`` (group total).
 
-    Each group's distinct values are cut into ``parts`` ranges of about equal
-    size at approximate quantiles of the distinct values; running counts are
-    taken within each range in parallel, then shifted by the counts of the
-    ranges below it, so no task sorts all values of a group.  The range bounds
-    (parts - 1 values per group) and per-range totals (parts rows per group)
-    are joined back to the values; adaptive execution broadcasts them when
-    their measured size is small and shuffles them otherwise.
+    Counts run within each range of a group's values and are then shifted by the
+    totals of the ranges below it, so no task sorts all values of a group, and a
+    window over a whole group sees one row per range.  The ranges follow from the
+    values alone: nothing is sampled or written first, and both uses of the
+    histogram read one shuffle.
 
-    The histogram and the bounds are checkpointed: the input is scanned once, and
-    every use sees the same bounds, which an approximate quantile computed anew
-    would not promise.
+    Group and range form one column, as its parts may be NULL but it never is:
+    the join needs no other partitioning than the counts have.
     """
-    if not keys:
-        whole = split_running_counts(hist.withColumn("_g", F.lit(0)), ["_g"], parts)
-        return whole.drop("_g")
-    work_root(hist.sparkSession)
-    hist = hist.checkpoint()
-    v = F.col(_V)
-    counted = F.coalesce(F.when(v.isNotNull(), F.col(_C)), F.lit(0))
-    probs = [i / parts for i in range(1, parts)]
-    bounds = hist.groupBy(*keys).agg(F.percentile_approx(_V, probs, 20 * parts).alias("_b"), F.sum(counted).alias(_N)).checkpoint()
-    sub = F.size(F.filter(F.col("_b"), lambda b: b < v))
-    ranged = _join_null_safe(hist, bounds, keys).select(
-        *keys, _V, _C, _N, counted.alias("_w"), F.coalesce(sub, F.lit(0)).alias("_s")
-    )
-    local = Window.partitionBy(*keys, "_s").orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_lc", F.sum("_w").over(local))
-    totals = ranged.groupBy(*keys, "_s").agg(F.sum("_w").alias("_st"))
-    below = Window.partitionBy(*keys).orderBy("_s")
+    v, cell = F.col(_V), F.col("_cell")
+    keys = [cell[k].alias(k) for k in by]
+    ranged = hist.select(F.struct(*by, value_range(v).alias("_range")).alias("_cell"), _V, _C).repartition("_cell")
+    inside = Window.partitionBy("_cell").orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = ranged.withColumn("_within", F.sum(F.when(v.isNotNull(), F.col(_C)).otherwise(0)).over(inside))
+    totals = ranged.groupBy("_cell").agg(F.max("_within").alias("_total"))
+    group = Window.partitionBy(*[cell[k] for k in by])
+    below = group.orderBy(cell["_range"]).rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select(
-        *keys,
-        "_s",
-        F.coalesce(F.sum("_st").over(below.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        "_cell", F.coalesce(F.sum("_total").over(below), F.lit(0)).alias("_below"), F.sum("_total").over(whole).alias(_N)
     )
-    joined = _join_null_safe(ranged, offsets, keys + ["_s"])
-    return joined.select(*keys, _V, _C, (F.col("_off") + F.col("_lc")).alias(_CUM), _N)
+    return ranged.join(offsets, "_cell").select(*keys, _V, _C, (F.col("_below") + F.col("_within")).alias(_CUM), _N)
 
 
 def lower_quantile_expr(q: float | Fraction) -> Column:
@@ -119,17 +90,13 @@ def lower_quantiles(
     quantiles: dict[str, float | Fraction],
     count_name: str = "n",
     keep_empty_groups: bool = False,
-    split: bool = False,
 ) -> DataFrame:
     """One row per group with its value count and each requested lower quantile.
 
     With ``keep_empty_groups`` a group whose values are all NULL still gives a
-    row, with a count of 0 and NULL quantiles.  With ``split`` (always for no
-    grouping) each group's values are ranked over value ranges in parallel,
-    for jobs whose groups are few and large.
+    row, with a count of 0 and NULL quantiles.
     """
-    hist = value_histogram(df, by, value, keep_empty_groups)
-    ranked = split_running_counts(hist, by) if split or not by else running_counts(hist, by)
+    ranked = running_counts(value_histogram(df, by, value, keep_empty_groups), by)
     aggs = [F.max(_N).alias(count_name)]
     aggs += [lower_quantile_expr(q).alias(name) for name, q in quantiles.items()]
     if by:

@@ -42,10 +42,12 @@ def test_touched_up_files_add_no_rows(spark, scratch):
 
 def test_large_groups_are_ranked_in_one_scan(spark, scratch):
     spark.range(1000).select((F.col("id") % 3).alias("g"), "id").write.parquet(f"{scratch}/t")
-    ranked = lower_quantiles(spark.read.parquet(f"{scratch}/t"), ["g"], F.col("id"), {"median": 0.5}, split=True)
+    ranked = lower_quantiles(spark.read.parquet(f"{scratch}/t"), ["g"], F.col("id"), {"median": 0.5})
     assert {r.g: r.median for r in ranked.collect()} == {0: 498, 1: 499, 2: 500}
-    # What is left to do starts from the kept histogram.
-    assert "parquet" not in ranked._jdf.queryExecution().executedPlan().toString()
+    # The counts and the totals of the value ranges read the same shuffle.
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    final = plan[: plan.index("Initial Plan")]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
 
 
 def test_report_continues_from_its_checkpoint(spark, scratch):

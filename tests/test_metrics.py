@@ -139,7 +139,7 @@ def test_whole_table_quantiles_split_over_ranges(spark):
     import math
     import random
 
-    from pedalstream.operators.quantiles import lower_quantiles, running_counts, split_running_counts, value_histogram
+    from pedalstream.operators.quantiles import lower_quantiles, running_counts, value_histogram
 
     rng = random.Random(11)
     rows = [(rng.choice([None] + list(range(-50, 400))),) for _ in range(5000)]
@@ -148,10 +148,18 @@ def test_whole_table_quantiles_split_over_ranges(spark):
     vals = sorted(v for (v,) in rows if v is not None)
     for name, q in (("q1", 0.01), ("q25", 0.25), ("q50", 0.5), ("q99", 0.99), ("q100", 1)):
         assert getattr(got, name) == vals[math.ceil(q * len(vals)) - 1]
-    hist = value_histogram(df.withColumn("k", F.lit("x")), ["k"], F.col("v"))
-    a = sorted(running_counts(hist, ["k"]).collect())
-    b = sorted(split_running_counts(hist, ["k"], parts=7).select(*a[0].__fields__).collect())
-    assert a == b
+    hist = value_histogram(df.withColumn("k", F.lit(None).cast("string")), ["k"], F.col("v"))
+    counted = {r["_qv"]: (r["_qcum"], r["_qn"]) for r in running_counts(hist, ["k"]).collect()}
+    assert counted == {v: (sum(w <= v for w in vals), len(vals)) for v in set(vals)}
+
+
+def test_value_ranges_follow_the_order_of_values(spark):
+    from pedalstream.operators.quantiles import value_range
+
+    values = [float("-inf"), -1e300, -86400.0, -600.0001, -600.0, -1.0, -1e-9, 0.0, 1e-9, 0.5, 1.0, 59.9, 60.0, 1e6, 1e300, float("inf"), float("nan")]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    ranges = [r[0] for r in rows.orderBy("i").select(value_range(F.col("v"))).collect()]
+    assert ranges == sorted(ranges) and len(set(ranges)) > 9
 
 
 def test_sliding_windows_count_before_copying(spark, trips):
