@@ -95,3 +95,14 @@ def test_joined_words_and_portions_change_no_score(spark, corpus, monkeypatch):
     nothing = L.learn(frame.where("false"))
     assert nothing.tokens == 0
     assert all(r.n_known == 0 and r.score < 0 for r in L.score_texts(frame, nothing).collect())
+
+
+def test_training_reads_every_block_of_long_texts(spark, monkeypatch):
+    # Words made up for the test, in a corpus that counts as large.
+    text = " ".join(f"w{i}" for i in range(5000))
+    seen = []
+    monkeypatch.setattr(L, "BLOCKS_PER_COPY", 8)
+    monkeypatch.setattr(L, "train", lambda blocks, weights: seen.append(blocks) or weights)
+    model = L.learn(spark.createDataFrame([(text,)], "text string"))
+    pieces = int(L.count_pieces(model.words, model.file).sum())
+    assert seen[0].count() == pieces // L.A.BLOCK + 1
