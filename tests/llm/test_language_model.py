@@ -6,6 +6,7 @@ from math import log10
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +107,13 @@ def test_training_reads_every_block_of_long_texts(spark, monkeypatch):
     model = L.learn(spark.createDataFrame([(text,)], "text string"))
     pieces = int(L.count_pieces(model.words, model.file).sum())
     assert seen[0].count() == pieces // L.A.BLOCK + 1
+
+
+def test_blocks_are_moved_in_little_space():
+    draw = np.random.default_rng(2)
+    share = 1 / np.arange(1, 1025)
+    blocks = draw.choice(1024, (600, 2 * A.BLOCK + 1), p=share / share.sum()).astype(np.int32)
+    batch = pa.RecordBatch.from_arrays([pa.array(list(blocks))], names=["classes"])
+    rows = [row for found in L.packed(iter([batch, batch[:0]])) for row in found.to_pylist()]
+    assert np.array_equal(np.concatenate([L.unpacked(**row) for row in rows]), blocks)
+    assert sum(len(row["packed"]) for row in rows) < blocks.nbytes / 2.5
