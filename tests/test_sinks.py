@@ -80,3 +80,13 @@ def test_top_stations_in_original_layout(spark, scratch):
     for table, job in (("from", feed_metrics.top_origin_stations), ("to", feed_metrics.top_destination_stations)):
         names = sorted(r.country for r in spark.table(f"top_layout.top_rent_{table}_addresses").collect())
         assert names == sorted(r.station_name for r in job(spark, folder).collect())
+
+
+def test_large_micro_batch_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(200000).selectExpr("id", "xxhash64(id) AS value", "7L AS batch_id")
+    overwrite_partitions(rows, f"{scratch}/metrics", ["batch_id"])
+    written = spark.read.parquet(f"{scratch}/metrics")
+    assert len(written.inputFiles()) > 1
+    assert written.where("batch_id = 7").distinct().count() == 200000
+    overwrite_partitions(rows.limit(10), f"{scratch}/small", ["batch_id"])
+    assert len(spark.read.parquet(f"{scratch}/small").inputFiles()) == 1
