@@ -199,6 +199,32 @@ def test_a_batch_handled_again_leaves_one_copy(spark, scratch):
     assert read_rejects(spark, report.root).count() == 1
 
 
+def made_up_lines(spark, rows):
+    data = [(m, BASE + dt.timedelta(seconds=s), line) for m, s, line in rows]
+    return spark.createDataFrame(data, "message_id long, arrival_time timestamp, line string")
+
+
+def test_a_batch_does_not_read_back_its_own_counts(spark, scratch, monkeypatch):
+    """Of the stored counts, a batch needs those of other batches only."""
+    read = []
+    named = report_module.read_slots
+
+    def listed(*args):
+        found = named(*args)
+        read.append([name for name in found.inputFiles() if "batch_id=1/" in name])
+        return found
+
+    monkeypatch.setattr(report_module, "read_slots", listed)
+    report = WindowReport(root=f"{scratch}/out", with_archive=False)
+    report.process(made_up_lines(spark, TRIPS[::2]), 0)
+    report.process(made_up_lines(spark, TRIPS[1::2]), 1)
+    assert read == [[], []]
+    once = WindowReport(root=f"{scratch}/once", with_archive=False)
+    once.process(made_up_lines(spark, TRIPS), 0)
+    for current in (current_metrics, current_rankings):
+        assert sorted(current(spark, report.root).collect()) == sorted(current(spark, once.root).collect())
+
+
 @pytest.fixture
 def new_york(monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
