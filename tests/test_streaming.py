@@ -12,6 +12,7 @@ from pedalstream.operators.parsing import parse_trips
 from pedalstream.plans import stream_jobs
 from pedalstream.plans.archive_jobs import backfill
 from pedalstream.schemas import MESSAGE_SCHEMA, RECEIVED_SCHEMA
+from pedalstream.sinks import files
 from pedalstream.sources.messages import read_messages
 from pedalstream.streaming import jobs as J
 from pedalstream.streaming import report as report_module
@@ -225,6 +226,17 @@ def test_a_batch_does_not_read_back_its_own_counts(spark, scratch, monkeypatch):
         assert sorted(current(spark, report.root).collect()) == sorted(current(spark, once.root).collect())
 
 
+def test_results_are_written_where_they_are_made(spark, scratch, monkeypatch):
+    """Only the rejects, which any task may hold, are brought together in a shuffle of their own."""
+    moved = []
+    by_folder = files.by_folder
+    monkeypatch.setattr(files, "by_folder", lambda df, names: moved.append((names, df.columns)) or by_folder(df, names))
+    report = WindowReport(root=f"{scratch}/out", with_archive=False)
+    report.process(made_up_lines(spark, TRIPS + [SHORT]), 0)
+    assert [columns for names, columns in moved if names == ["batch_id"]] == [["line", "reason", "arrival_time", "batch_id"]]
+    assert current_metrics(spark, report.root).count() == 3
+
+
 @pytest.fixture
 def new_york(monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
