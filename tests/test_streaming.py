@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalstream.operators import metrics as M
-from pedalstream.operators.parsing import parse_trips
+from pedalstream.operators.parsing import (
+    classify_lines,
+    parse_trips,
+    rejects_from_classified,
+    trips_from_classified,
+    without_spare_text,
+)
 from pedalstream.plans import stream_jobs
 from pedalstream.plans.archive_jobs import backfill
 from pedalstream.schemas import MESSAGE_SCHEMA, RECEIVED_SCHEMA
@@ -237,6 +243,17 @@ def test_results_are_written_where_they_are_made(spark, scratch, monkeypatch):
     assert current_metrics(spark, report.root).count() == 3
 
 
+def test_only_text_that_is_written_is_kept(spark):
+    """Trips with an unreadable time and rejects hold their line; other lines are kept without it."""
+    unreadable = (9, 38, TRIPS[0][2].replace("2019-06-01 12:00:00", "noon"))
+    classified = classify_lines(made_up_lines(spark, [TRIPS[0], HEADER, SHORT, unreadable, (10, 39, None)]))
+    kept = without_spare_text(classified)
+    assert {r.message_id for r in kept.where("line is not null").collect()} == {8, 9}
+    for written in (trips_from_classified, rejects_from_classified):
+        rows = [sorted(map(str, written(lines, ["message_id"]).collect())) for lines in (classified, kept)]
+        assert rows[0] == rows[1] != []
+
+
 @pytest.fixture
 def new_york(monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
